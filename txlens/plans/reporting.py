@@ -160,7 +160,7 @@ SELECT * FROM (
 
 def hourly_report_job(spark: SparkSession, root: str, day="2026-03-15") -> DataFrame:
     """One day of the hourly rollup, written by the rollup job and read back."""
-    from txlens.plans.rollups import hourly_metrics_table
+    from txlens.plans.analytics import hourly_metrics_table
     hourly = hourly_metrics_table(spark, root)
     start = F.lit(day).cast("date").cast("timestamp")
     end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")
