@@ -35,10 +35,18 @@ def normalized_columns(spec: TableSpec, df: DataFrame) -> list[Column]:
     return out
 
 
-def normalize_rows(df: DataFrame, table: str) -> DataFrame:
-    """Normalize every row as given, without removing copies."""
+def normalize_rows(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalize every row as given, without removing copies.
+
+    ``keep`` names extra columns of ``df`` to carry along unchanged.
+    """
     spec = SPECS[table]
-    return df.select(*normalized_columns(spec, df))
+    return df.select(*normalized_columns(spec, df), *keep)
+
+
+def distinct_versions(df: DataFrame, table: str) -> DataFrame:
+    """Distinct versions of a versioned table (see :func:`_versions`)."""
+    return _versions(df, SPECS[table])
 
 
 def _versions(df: DataFrame, spec: TableSpec) -> DataFrame:
