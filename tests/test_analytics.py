@@ -39,6 +39,8 @@ CASES = [
     (A.account_violations_table, A.ACCOUNT_VIOLATIONS_SQL),
     (A.orphan_references_report, A.ORPHAN_REFERENCES_SQL),
     (R.hourly_report_job, A.HOURLY_REPORT_SQL),
+    (A.transaction_features_table, A.TRANSACTION_FEATURES_SQL),
+    (A.raise_alerts_job, A.RAISE_ALERTS_SQL),
 ]
 
 

@@ -528,3 +528,39 @@ SELECT DISTINCT * FROM (
     WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)
 )
 """
+
+TRANSACTION_FEATURES_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_SQL},
+s AS (SELECT user_id, avg(usd_amount::DOUBLE) AS m, stddev_pop(usd_amount::DOUBLE) AS sd
+      FROM tx GROUP BY user_id),
+p AS (SELECT transaction_id,
+             (epoch_ms(created_at) - epoch_ms(lag(created_at) OVER (
+                 PARTITION BY user_id ORDER BY created_at, transaction_id))) / 1000.0 AS since
+      FROM tx WHERE created_at IS NOT NULL),
+f AS (SELECT user_id, count(*)::DOUBLE / count(DISTINCT CAST(created_at AS DATE)) AS freq
+      FROM tx WHERE created_at IS NOT NULL GROUP BY user_id),
+c AS (SELECT coalesce(nullif(upper(trim(country_code)), ''), 'XX') AS country,
+             avg(risk_score::DOUBLE) AS car, avg(is_flagged::DOUBLE) AS cfr FROM tx GROUP BY 1)
+SELECT tx.transaction_id, tx.user_id, tx.usd_amount,
+       CASE WHEN s.m <> 0 THEN tx.usd_amount::DOUBLE / s.m END AS amount_ratio,
+       CASE WHEN s.sd <> 0 THEN (tx.usd_amount::DOUBLE - s.m) / s.sd END AS amount_zscore,
+       p.since AS seconds_since_prev, f.freq AS user_tx_per_active_day,
+       c.car AS country_avg_risk, c.cfr AS country_flag_rate, tx.is_flagged AS label
+FROM tx JOIN s USING (user_id)
+LEFT JOIN p USING (transaction_id)
+LEFT JOIN f ON f.user_id = tx.user_id
+JOIN c ON c.country = coalesce(nullif(upper(trim(tx.country_code)), ''), 'XX')
+"""
+
+RAISE_ALERTS_SQL = f"""
+WITH r AS ({ANOMALY_REPORT_SQL}),
+a AS (SELECT transaction_id, lower(trim(alert_type)) AS alert_type FROM alerts
+      WHERE transaction_id IS NOT NULL),
+base AS (SELECT coalesce(max(alert_id), 0) AS b FROM alerts)
+SELECT (base.b + r.transaction_id)::BIGINT AS alert_id, r.transaction_id, r.user_id, r.alert_type,
+       r.severity, '' AS description, 'open' AS status, NULL::BIGINT AS assigned_to,
+       TIMESTAMPTZ '2026-07-01 00:00:00+00' AS created_at, NULL::TIMESTAMPTZ AS resolved_at
+FROM r, base
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.transaction_id = r.transaction_id
+                                    AND a.alert_type = r.alert_type)
+"""
