@@ -83,23 +83,24 @@ def daily_frequency(tx: DataFrame) -> DataFrame:
 def time_since_last(tx: DataFrame) -> DataFrame:
     """Seconds since the same user's previous transaction (by time, then id).
 
-    A user's rows are windowed per (user, UTC day) so that a hot user spreads
-    over its days. The first row of a day takes its predecessor from a
-    per-(user, day) summary: the last row of the user's latest earlier day,
-    found with a window over days, which holds one row per active day.
+    A user's rows are windowed per (user, UTC hour) so that a hot user spreads
+    over its active hours. The first row of an hour takes its predecessor
+    from a per-(user, hour) summary: the last time of the user's latest
+    earlier active hour, found with a window over those summaries, which hold
+    one row per active hour.
     """
     timed = (tx.filter(F.col("created_at").isNotNull())
                .select("transaction_id", "user_id", "created_at",
-                       F.to_date("created_at").alias("_day")))
-    w = Window.partitionBy("user_id", "_day").orderBy("created_at", "transaction_id")
+                       F.date_trunc("hour", "created_at").alias("_bucket")))
+    w = Window.partitionBy("user_id", "_bucket").orderBy("created_at", "transaction_id")
     within = timed.withColumn("_prev", F.lag("created_at").over(w))
-    last_of_day = (timed.groupBy("user_id", "_day")
-                        .agg(F.max("created_at").alias("_last")))
-    wd = Window.partitionBy("user_id").orderBy("_day")
-    prev_day_last = last_of_day.select("user_id", "_day",
-                                       F.lag("_last").over(wd).alias("_prev_day_last"))
-    joined = within.join(prev_day_last, ["user_id", "_day"], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    last_of_bucket = (timed.groupBy("user_id", "_bucket")
+                           .agg(F.max("created_at").alias("_last")))
+    wb = Window.partitionBy("user_id").orderBy("_bucket")
+    prev_bucket_last = last_of_bucket.select("user_id", "_bucket",
+                                             F.lag("_last").over(wb).alias("_prev_bucket_last"))
+    joined = within.join(prev_bucket_last, ["user_id", "_bucket"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     seconds = (epoch_ms("created_at") - epoch_ms(prev)) / F.lit(1000.0)
     return joined.select("transaction_id", "user_id", "created_at",
                          seconds.cast("double").alias("seconds_since_prev"))

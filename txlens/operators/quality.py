@@ -41,7 +41,9 @@ def constraint_violations(df: DataFrame, table: str, unique: tuple[str, ...] = (
     """
     spec = SPECS[table]
     key = spec.key[0]
-    rows = df.distinct()
+    # Rows equal in key and version are replayed copies, so deduplicating on
+    # those two columns gives the distinct rows without hashing wide rows.
+    rows = df.dropDuplicates([key, spec.version]) if spec.version else df.distinct()
     for col in unique:
         rows = rows.join(shared_values(rows, col, key), col, "left")
     checks = [(c, "length", code_point_length(c) > n) for c, n in spec.lengths.items()]

@@ -162,12 +162,17 @@ def sync_table(spark: SparkSession, source: DataFrame, root: str, store: str, ta
     return int(top["n"]), new_cursor[0]
 
 
+DEFAULT_LOOKBACK = "1 hour"
+
+
 def sync_cycle(spark: SparkSession, sources: dict[str, DataFrame], root: str, store: str,
-               page_size: int | None = None, lookback: str | None = None) -> DataFrame:
+               page_size: int | None = None, lookback: str | None = DEFAULT_LOOKBACK) -> DataFrame:
     """One sync cycle over the five synced tables; returns rows written and cursors.
 
     A failing table raises and ends the cycle; tables synced before it stay
-    written and committed.
+    written and committed. ``lookback`` re-reads versions up to that far
+    behind each cursor and writes those not yet written (late commits);
+    ``None`` reads strictly after the cursor only.
     """
     out = []
     for table in SYNCED:
