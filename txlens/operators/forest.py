@@ -3,13 +3,13 @@
 * Sampling: each row joins tree ``t`` with probability ``q`` decided by a
   hash of (seed, t, key), and each tree keeps its ``sample`` rows with the
   smallest hash. A first hash thins the table to a pool about
-  ``3 * sample * trees`` rows big, so the per-tree hashes are evaluated on
+  ``2 * sample * trees`` rows big, so the per-tree hashes are evaluated on
   that pool only; no tree ever sees more than a few hundred rows.
 * Fitting: ``groupBy("tree").applyInPandas`` grows one tree per group with a
   NumPy generator seeded by (seed, tree): random feature, random threshold
   between the node's minimum and maximum, down to ``max_depth``.
 * Scoring: the forest is a few thousand numbers, so it is shipped to the
-  executors and ``mapInPandas`` walks every tree for a whole Arrow batch at
+  executors and ``mapInPandas`` walks all trees for a whole Arrow batch at
   once. The anomaly score is ``2 ** (-E[h] / c(sample))``.
 """
 
@@ -53,16 +53,21 @@ def _uniform(seed: int, tree, key: str) -> F.Column:
 
 def tree_samples(df: DataFrame, key: str, features: list[str], trees: int = 100,
                  sample: int = 256, seed: int = 0) -> DataFrame:
-    """``sample`` rows per tree (all rows when fewer), as (tree, features...)."""
+    """``sample`` rows per tree (all rows when fewer), as (tree, features...).
+
+    Each row joins each tree independently with probability ``q``, twice the
+    share needed on average, and each tree keeps its ``sample`` rows with the
+    smallest second hash; the expected ``2 * sample`` candidates per tree
+    leave fewer than ``sample`` with negligible probability.
+    """
     n = df.count()
-    q = min(1.0, 3.0 * sample / max(n, 1))
+    q = min(1.0, 2.0 * sample / max(n, 1))
     pool_p = min(1.0, q * trees)
     pool = df.select(key, *features).filter(_uniform(seed, F.lit(-1), key) < F.lit(pool_p))
     within = q / pool_p
-    candidates = pool.select(
-        key, *features,
-        F.explode(F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
-                           lambda t: _uniform(seed, t, key) < F.lit(within))).alias("tree"))
+    candidates = (pool.select(key, *features,
+                              F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+                      .filter(_uniform(seed, F.col("tree"), key) < F.lit(within)))
     ranked = candidates.withColumn("_u", _uniform(seed + 1, F.col("tree"), key))
     w = Window.partitionBy("tree").orderBy("_u", key)
     return (ranked.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= sample)
@@ -119,29 +124,41 @@ def fit_isolation_forest(df: DataFrame, key: str, features: list[str], trees: in
 
 
 class Forest:
-    """A fitted forest held as NumPy arrays, small enough to ship to every task."""
+    """A fitted forest held as flat NumPy arrays, small enough to ship to every task.
+
+    All trees are walked at once: a (rows x trees) matrix of current nodes
+    moves one level per step, so a batch takes at most ``max_depth`` steps.
+    """
 
     def __init__(self, nodes: pd.DataFrame, sample: int):
         self.sample = sample
-        self.trees = []
-        for _, t in nodes.sort_values(["tree", "node"]).groupby("tree"):
-            self.trees.append(tuple(t[c].to_numpy() for c in
-                                    ("feature", "threshold", "left", "right", "size", "depth")))
+        nodes = nodes.sort_values(["tree", "node"]).reset_index(drop=True)
+        sizes = nodes.groupby("tree").size()
+        offsets = np.concatenate([[0], np.cumsum(sizes.to_numpy())[:-1]])
+        base = np.repeat(offsets, sizes.to_numpy())
+        self.roots = offsets.astype(np.int64)
+        self.feature = nodes["feature"].to_numpy(dtype=np.int64)
+        self.threshold = nodes["threshold"].to_numpy(dtype="float64")
+        inner = self.feature >= 0
+        self.left = np.where(inner, nodes["left"].to_numpy() + base, -1).astype(np.int64)
+        self.right = np.where(inner, nodes["right"].to_numpy() + base, -1).astype(np.int64)
+        self.leaf_path = (nodes["depth"].to_numpy(dtype="float64")
+                          + average_path(nodes["size"].to_numpy()))
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(x))
-        for feature, threshold, left, right, size, depth in self.trees:
-            node = np.zeros(len(x), dtype=np.int64)
-            while True:
-                f = feature[node]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                rows = np.flatnonzero(inner)
-                go_left = x[rows, f[rows]] < threshold[node[rows]]
-                node[rows] = np.where(go_left, left[node[rows]], right[node[rows]])
-            total += depth[node] + average_path(size[node])
-        return total / max(len(self.trees), 1)
+        if len(self.roots) == 0:
+            return np.zeros(len(x))
+        node = np.tile(self.roots, (len(x), 1))
+        rows = np.arange(len(x))[:, None]
+        while True:
+            f = self.feature[node]
+            inner = f >= 0
+            if not inner.any():
+                break
+            value = x[rows, np.where(inner, f, 0)]
+            step = np.where(value < self.threshold[node], self.left[node], self.right[node])
+            node = np.where(inner, step, node)
+        return self.leaf_path[node].mean(axis=1)
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         return np.power(2.0, -self.path_lengths(x) / float(average_path([self.sample])[0]))
