@@ -47,3 +47,17 @@ def page_cursor(page: DataFrame, ts: str = "updated_at", key: str = "transaction
     """The (ts, key) of the page's last row, or ``None`` for an empty page."""
     last = page.agg(F.max(F.struct(ts, key)).alias("m")).first()["m"]
     return None if last is None else (last[0], last[1])
+
+
+def next_cursor(batch: DataFrame, ts: str = "updated_at", key: str = "transaction_id"):
+    """High-water mark (ts, key) of a batch, taken at full precision."""
+    return page_cursor(batch, ts, key)
+
+
+def initial_load(df: DataFrame, limit: int | None = None, ts: str = "updated_at",
+                 key: str = "transaction_id") -> DataFrame:
+    """The first read of a table: everything, or with ``limit`` the first page
+    in cursor order, so that later pages continue exactly where it ends."""
+    if limit is None:
+        return df
+    return paged_extract(df, None, limit, ts, key).drop("page_rank")

@@ -33,3 +33,11 @@ def register_views(tables: dict[str, DataFrame]) -> list[str]:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
+
+
+def scan_table(spark: SparkSession, root: str, table: str, view: str | None = None) -> DataFrame:
+    """Open a table for reports and ad-hoc SQL: read it with its schema and
+    register it as a temporary view under its own name (or ``view``)."""
+    df = read_source(spark, root, table)
+    df.createOrReplaceTempView(view or table)
+    return df
