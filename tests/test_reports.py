@@ -13,6 +13,7 @@ CASES = [
     (reporting.velocity_anomalies_report, reporting.VELOCITY_ANOMALIES_SQL, True),
     (reporting.user_baseline_report, reporting.USER_BASELINE_SQL, False),
     (reporting.current_table_counts, reporting.TABLE_COUNTS_SQL, True),
+    (reporting.alert_backlog_report, reporting.ALERT_BACKLOG_SQL, False),
 ]
 
 

@@ -136,6 +136,40 @@ def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def hourly_report(hourly: DataFrame, day) -> DataFrame:
-    """One UTC day of the hourly rollup, newest hour first."""
-    return (hourly.filter(F.to_date("hour") == F.lit(day).cast("date"))
+    """One UTC day of the hourly rollup, newest hour first.
+
+    The day is a range on ``hour`` so that it reaches the Parquet reader as a
+    pushed filter.
+    """
+    start = F.lit(day).cast("date").cast("timestamp")
+    end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")
+    return (hourly.filter((F.col("hour") >= start) & (F.col("hour") < end))
                   .orderBy(F.col("hour").desc()))
+
+
+# Age buckets of open alerts: (label, upper bound in days, exclusive); the last is open-ended.
+BACKLOG_AGES = (("under_1d", 1), ("1d_to_7d", 7), ("7d_to_30d", 30), ("over_30d", None))
+
+
+def alert_backlog(alerts: DataFrame, as_of) -> DataFrame:
+    """Open and investigating alerts at ``as_of`` by severity and age bucket.
+
+    Status and severity are compared trimmed and lower-cased; alerts created
+    after ``as_of`` or without a creation time are left out. Per (severity,
+    age bucket): the count and the oldest creation time.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    age_days = (F.unix_micros(now) - F.unix_micros(F.col("created_at"))) / F.lit(86_400_000_000)
+    bucket = None
+    for label, bound in BACKLOG_AGES:
+        if bound is None:
+            bucket = bucket.otherwise(F.lit(label))
+        elif bucket is None:
+            bucket = F.when(age_days < bound, F.lit(label))
+        else:
+            bucket = bucket.when(age_days < bound, F.lit(label))
+    pending = alerts.filter(F.lower(F.trim("status")).isin("open", "investigating")
+                            & F.col("created_at").isNotNull() & (F.col("created_at") <= now))
+    return (pending.groupBy(F.lower(F.trim("severity")).alias("severity"), bucket.alias("age_bucket"))
+                   .agg(F.count(F.lit(1)).alias("alert_count"),
+                        F.min("created_at").alias("oldest_created_at")))

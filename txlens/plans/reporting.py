@@ -161,8 +161,30 @@ SELECT * FROM (
 def hourly_report_job(spark: SparkSession, root: str, day="2026-03-15") -> DataFrame:
     """One day of the hourly rollup, written by the rollup job and read back."""
     from txlens.plans.analytics import hourly_metrics_table
-    hourly = hourly_metrics_table(spark, root)
-    start = F.lit(day).cast("date").cast("timestamp")
-    end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp")
-    return (hourly.filter((F.col("hour") >= start) & (F.col("hour") < end))
-                  .orderBy(F.col("hour").desc()))
+    return reports.hourly_report(hourly_metrics_table(spark, root), day)
+
+
+def alert_backlog_report(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00") -> DataFrame:
+    """Pending alerts by severity and age at ``as_of``, for analyst staffing."""
+    from txlens.operators import normalize
+    use_utc(spark)
+    alerts = normalize.normalize_alerts(read_source(spark, root, "alerts"))
+    return reports.alert_backlog(alerts, as_of)
+
+
+ALERT_BACKLOG_SQL = """
+WITH a AS (
+  SELECT lower(trim(coalesce(nullif(severity, ''), 'low'))) AS severity,
+         date_trunc('millisecond', created_at) AS created_at,
+         (epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(date_trunc('millisecond', created_at)))
+           / 86400000000.0 AS age
+  FROM alerts
+  WHERE lower(trim(coalesce(nullif(status, ''), 'open'))) IN ('open', 'investigating')
+    AND created_at IS NOT NULL
+    AND date_trunc('millisecond', created_at) <= TIMESTAMPTZ '2026-07-01 00:00:00+00')
+SELECT severity,
+       CASE WHEN age < 1 THEN 'under_1d' WHEN age < 7 THEN '1d_to_7d'
+            WHEN age < 30 THEN '7d_to_30d' ELSE 'over_30d' END AS age_bucket,
+       count(*) AS alert_count, min(created_at) AS oldest_created_at
+FROM a GROUP BY 1, 2
+"""
