@@ -8,7 +8,6 @@ report in DuckDB SQL over the raw tables, used by the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txlens.operators import reports, versions
 from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL, half_up_mean_sql

@@ -3,12 +3,14 @@
 Every job in this library expects a UTC session clock, since the exchange's
 timestamps are UTC instants and day/hour rollups are UTC clock buckets.
 Work tables and lineage cuts go under the folder named by the session's
-``spark.checkpoint.dir``, the cluster-wide shared location; the library never
-picks a machine-local folder itself.
+``spark.checkpoint.dir``, the cluster-wide shared location; the library picks
+a local folder of its own only for a local-mode session, which runs on one
+machine.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,21 +46,25 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and work tables."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
+    """The shared folder the cluster names for checkpoints and work tables.
+
+    Read from the session (``spark.checkpoint.dir`` or the context's
+    checkpoint folder). A local-mode session runs on one machine, so when the
+    setting is unset there, a new temporary folder is used and recorded; on a
+    cluster an unset setting is an error, since no local folder is shared.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir() or path
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write work tables or cut "
-            "lineage need a shared folder. Set it on the session.")
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="txlens-checkpoints-")
+        if not path:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write work tables or cut "
+                "lineage need a shared folder. Set it on the session.")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
