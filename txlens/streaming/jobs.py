@@ -136,3 +136,35 @@ def read_alerts(spark: SparkSession, raised: str, velocity: str) -> DataFrame:
     if not maintain._exists(spark, velocity):
         return row_alerts
     return row_alerts.unionByName(maintain.read_derived(spark, velocity))
+
+
+def _sql_views():
+    from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL, TRANSACTION_HISTORY_SQL
+    return CURRENT_TRANSACTIONS_SQL, TRANSACTION_HISTORY_SQL
+
+
+STREAM_ALERTS_SQL = f"""
+WITH {_sql_views()[1]}, {_sql_views()[0]},
+hits AS (
+  SELECT transaction_id, user_id, updated_at, 'large_transaction' AS alert_type
+    FROM history WHERE usd_amount > 10000000
+  UNION ALL SELECT transaction_id, user_id, updated_at, 'high_risk_country'
+    FROM history WHERE upper(trim(country_code)) IN ('RU', 'CN', 'KP')
+  UNION ALL SELECT transaction_id, user_id, updated_at, 'round_amount'
+    FROM history WHERE usd_amount > 0 AND usd_amount % 10000 = 0
+),
+row_alerts AS (
+  SELECT alert_type, user_id, transaction_id, NULL::TIMESTAMP AS window_start, NULL::BIGINT AS tx_count
+  FROM hits
+  QUALIFY row_number() OVER (PARTITION BY transaction_id, alert_type ORDER BY updated_at DESC) = 1
+),
+placed AS (
+  SELECT user_id, transaction_id,
+         make_timestamp(((epoch_us(created_at) // 300000000) - k) * 300000000) AS window_start
+  FROM tx, range(0, 12) r(k) WHERE created_at IS NOT NULL
+)
+SELECT * FROM row_alerts
+UNION ALL
+SELECT 'velocity', user_id, NULL::BIGINT, window_start, count(DISTINCT transaction_id)
+FROM placed GROUP BY user_id, window_start HAVING count(DISTINCT transaction_id) >= 5
+"""

@@ -92,7 +92,10 @@ def merge_state(spark: SparkSession, batch: DataFrame, state_path: str, epoch_id
     days_path = f"{state_path}/days"
     incoming = (current_versions(batch).withColumn(RANGE, _id_range(width=id_width))
                 .checkpoint(eager=True))
-    ranges = [r[RANGE] for r in incoming.select(RANGE).distinct().collect()]
+    seen = incoming.agg(F.collect_set(RANGE).alias("r"), F.collect_set(DAY).alias("d"),
+                        F.max(F.col(DAY).isNull().cast("int")).alias("n")).first()
+    ranges = list(seen["r"])
+    new_days = list(seen["d"]) + ([None] if seen["n"] else [])
     index = None
     if _exists(spark, index_path):
         index = spark.read.parquet(index_path).filter(F.col(RANGE).isin(ranges))
@@ -101,7 +104,6 @@ def merge_state(spark: SparkSession, batch: DataFrame, state_path: str, epoch_id
         old_days = [r[DAY] for r in located.select(DAY).distinct().collect()]
     else:
         old_days = []
-    new_days = [r[DAY] for r in incoming.select(DAY).distinct().collect()]
     touched = _log_epoch(spark, log_path, epoch_id, old_days + new_days)
     state = read_state_days(spark, state_path, touched)
     both = incoming.drop(RANGE) if state is None else state.unionByName(incoming.drop(RANGE))
