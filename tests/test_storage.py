@@ -245,3 +245,20 @@ def test_audit_field_changes_odd_json(spark):
            for r in changes.audit_field_changes(df).collect()}
     assert got == {(1, "a", "1", "2"), (1, "c", None, None), (2, "a", None, "1"),
                    (3, "n", None, '{"k":[1,2]}')}
+
+
+def test_raise_alerts_rerun_adds_nothing(spark, sf001):
+    from txlens.operators import detect, versions
+    from txlens.plans import analytics
+    from txlens.sources.sinks import read_table, write_table
+    alerts = normalize.normalize_alerts(read_source(spark, sf001, "alerts"))
+    report = detect.anomaly_report(analytics.current_transactions_view(spark, sf001))
+    new = detect.raise_alerts(report, alerts, "2026-07-01 00:00:00")
+    first = new.collect()
+    assert first and len({r.alert_id for r in first}) == len(first)
+    existing = {r.alert_id for r in alerts.select("alert_id").collect()}
+    assert not existing & {r.alert_id for r in first}
+    path = fresh_dir(spark, "t-alerts")
+    write_table(alerts.unionByName(new), path)
+    again = detect.raise_alerts(report, read_table(spark, path), "2026-07-01 00:00:00")
+    assert again.count() == 0

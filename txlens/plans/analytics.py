@@ -17,7 +17,7 @@ from txlens.plans.sql_views import (CURRENT_TRANSACTIONS_SQL, CURRENT_USERS_SQL,
                                     NORMALIZED_WALLET_COLUMNS_SQL, TRANSACTION_HISTORY_SQL,
                                     half_up_mean_sql)
 from txlens.schemas import SPECS
-from txlens.session import fresh_dir, use_utc
+from txlens.session import fresh_dir, shared_dir, use_utc
 from txlens.sources.sinks import read_table, write_table
 from txlens.sources.tables import read_source
 
@@ -31,6 +31,23 @@ def _tx(spark, root):
     return versions.current_transactions(_src(spark, root, "transactions"))
 
 
+# Columns of the current view that the multi-branch jobs below read.
+DETECTOR_COLUMNS = ("transaction_id", "user_id", "created_at", "usd_amount", "country_code")
+FEATURE_COLUMNS = DETECTOR_COLUMNS + ("risk_score", "is_flagged")
+
+
+def _tx_once(spark, root, columns):
+    """The current view's ``columns``, computed once and checkpointed.
+
+    Jobs that read the current view along several branches (per-user
+    statistics, trailing windows, country aggregates) would otherwise scan
+    and shuffle the whole feed once per branch; the checkpoint in the shared
+    folder costs one narrow write and also cuts the lineage.
+    """
+    shared_dir(spark)
+    return _tx(spark, root).select(*columns).checkpoint(eager=True)
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = write_table(df, fresh_dir(spark, name))
     return read_table(spark, path)
@@ -130,7 +147,7 @@ def rapid_succession_hits(spark: SparkSession, root: str, within="1 hour",
 
 def anomaly_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Every transaction hit by any rule, with reasons, combined type and severity."""
-    return detect.anomaly_report(_tx(spark, root))
+    return detect.anomaly_report(_tx_once(spark, root, DETECTOR_COLUMNS))
 
 
 def raise_alerts_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00") -> DataFrame:
@@ -143,7 +160,8 @@ def raise_alerts_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00"
     table = fresh_dir(spark, "alerts")
     write_table(alerts, f"{table}/batch=base")
     current = read_table(spark, table, SPECS["alerts"].schema)
-    new = detect.raise_alerts(detect.anomaly_report(_tx(spark, root)), current, as_of)
+    report = detect.anomaly_report(_tx_once(spark, root, DETECTOR_COLUMNS))
+    new = detect.raise_alerts(report, current, as_of)
     write_table(new, f"{table}/batch=raised", mode="overwrite")
     return read_table(spark, f"{table}/batch=raised", SPECS["alerts"].schema)
 
@@ -186,7 +204,7 @@ def wallet_connections_report(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_features_table(spark: SparkSession, root: str) -> DataFrame:
     """All per-transaction features with the label, written and read back."""
-    return _written(spark, features.transaction_features(_tx(spark, root)),
+    return _written(spark, features.transaction_features(_tx_once(spark, root, FEATURE_COLUMNS)),
                     "transaction-features")
 
 
