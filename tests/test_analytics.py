@@ -80,3 +80,15 @@ def test_amount_quantiles_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("table", ["users", "wallets", "merchants", "transactions", "alerts"])
+def test_normalizing_twice_changes_nothing(spark, odd, table):
+    from txlens.operators import normalize
+    from txlens.sources.tables import read_source
+    once = {"users": normalize.normalize_users, "wallets": normalize.normalize_wallets,
+            "merchants": normalize.normalize_merchants,
+            "transactions": normalize.normalize_transactions,
+            "alerts": normalize.normalize_alerts}[table](read_source(spark, odd, table))
+    twice = normalize.normalize_rows(once, table)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
