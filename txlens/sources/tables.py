@@ -41,3 +41,29 @@ def scan_table(spark: SparkSession, root: str, table: str, view: str | None = No
     df = read_source(spark, root, table)
     df.createOrReplaceTempView(view or table)
     return df
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Select and cast ``df`` to the declared schema of ``table``, by column name."""
+    spec = SPECS[table]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
+def read_jdbc_source(spark: SparkSession, url: str, table: str, properties: dict,
+                     partitions: int = 1, lower: int | None = None,
+                     upper: int | None = None) -> DataFrame:
+    """Read one source table over JDBC in ``partitions`` parallel key ranges.
+
+    The key ranges split on the table's primary key between ``lower`` and
+    ``upper``; the result is conformed to the declared schema, so a new
+    source column is ignored and types never drift.
+    """
+    spec = SPECS[table]
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in properties.items():
+        reader = reader.option(k, v)
+    if partitions > 1 and lower is not None and upper is not None:
+        reader = (reader.option("partitionColumn", spec.key[0])
+                        .option("lowerBound", lower).option("upperBound", upper)
+                        .option("numPartitions", partitions))
+    return conform(reader.load(), table)
