@@ -198,3 +198,17 @@ def model_features(tx: DataFrame, features: list[str]) -> DataFrame:
     """The numeric model inputs as doubles, NULL read as 0."""
     return tx.select("transaction_id", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
                                          for f in features])
+
+
+def isolation_forest(df: DataFrame, features: list[str], key: str = "transaction_id",
+                     contamination: float = 0.06, trees: int = 100, sample: int = 256,
+                     max_depth: int = 8, seed: int = 0):
+    """Fit on ``df``, score every row and flag the top ``contamination`` share.
+
+    Returns (node table, scored rows with ``score`` and ``is_outlier``).
+    """
+    rows = model_features(df.withColumnRenamed(key, "transaction_id"), features)
+    nodes = fit_isolation_forest(rows, "transaction_id", features, trees, sample, max_depth, seed)
+    scored = score_rows(rows, nodes, "transaction_id", features, sample)
+    out = flag_top_share(scored, contamination)
+    return nodes, out.withColumnRenamed("transaction_id", key)

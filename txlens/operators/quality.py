@@ -107,3 +107,21 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_constraints(df: DataFrame, table: str) -> DataFrame:
+    """Violations of ``table``'s declared rules: the per-table report for
+    transactions, users or wallets, and length rules for the other tables."""
+    if table == "transactions":
+        return transaction_violations(df)
+    if table == "users":
+        return constraint_violations(df, "users", unique=("username", "email"))
+    if table == "wallets":
+        return constraint_violations(df, "wallets", unique=("wallet_address",),
+                                     extra=[("user_id", "owner", F.col("user_id").isNull())])
+    return constraint_violations(df, table)
+
+
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orphan rows over the seven foreign keys (see :func:`orphan_references`)."""
+    return orphan_references(tables)

@@ -235,3 +235,12 @@ SELECT table_name, rows_written, cursor_ts FROM (
   UNION ALL SELECT 'alerts', count(*), NULL, 5 FROM alerts
 ) ORDER BY o
 """
+
+
+def full_refresh(spark: SparkSession, source: DataFrame, root: str, store: str, table: str) -> int:
+    """Replace a snapshot table (merchants, alerts) in full: write every row as a
+    new committed batch, which readers then take instead of the previous one."""
+    if table in VERSIONED:
+        raise ValueError(f"{table} is versioned; it is read by cursor, not refreshed in full")
+    n, _ = sync_table(spark, source, root, store, table)
+    return n

@@ -61,3 +61,12 @@ def initial_load(df: DataFrame, limit: int | None = None, ts: str = "updated_at"
     if limit is None:
         return df
     return paged_extract(df, None, limit, ts, key).drop("page_rank")
+
+
+def incremental_extract(df: DataFrame, cursor, limit: int | None = None, ts: str = "updated_at",
+                        key: str = "transaction_id") -> DataFrame:
+    """Rows strictly after ``cursor`` in (ts, key) order; with ``limit``, only the
+    first page of them (distinct versions, oldest first)."""
+    if limit is None:
+        return after_cursor(df, cursor, ts, key)
+    return paged_extract(df, cursor, limit, ts, key).drop("page_rank")
