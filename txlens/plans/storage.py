@@ -7,7 +7,7 @@ by publishing its path once the write has completed.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ def _month(value: datetime) -> int:
 
 def publish(spark: SparkSession, pointer: str, path: str) -> None:
     """Record ``path`` as the current version of a table, after its write completed."""
-    record = spark.createDataFrame([(path, datetime.utcnow())], "path string, published_at timestamp")
-    write_table(record.coalesce(1), pointer)
+    record = spark.createDataFrame([(path, datetime.now(timezone.utc))],
+                                   "path string, published_at timestamp")
+    write_table(record, pointer)
 
 
 def published(spark: SparkSession, pointer: str) -> str:

@@ -16,16 +16,17 @@ order. Versioned tables are read by cursor: rows whose (updated_at, key) is
 strictly after the committed cursor, plus, with a lookback, rows up to that
 far behind it that were not yet written (late commits). The page is
 written with each row's full-precision version time in a hidden column, and
-the new cursor is read back from the written batch, so the cursor and the
-written rows always come from the same data, even if the source changes.
+the new cursor and row count are observed on the rows as the write consumes
+them, so the cursor and the written rows always come from the same data, even
+if the source changes, without a second pass over the batch.
 Merchants and alerts have no change time and are replaced in full.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,7 +35,7 @@ from txlens.operators import normalize
 from txlens.schemas import SPECS, SYNCED, VERSIONED
 from txlens.session import shared_dir
 from txlens.sources.extract import after_cursor, next_page_keys
-from txlens.sources.sinks import append_batch, read_table, write_table
+from txlens.sources.sinks import append_batch, write_table
 
 NORMALIZERS = {
     "users": normalize.normalize_users,
@@ -78,8 +79,9 @@ def last_commit(spark: SparkSession, store: str, table: str):
 
 def commit(spark: SparkSession, store: str, table: str, batch_id: int, cursor_ts,
            cursor_key, rows: int) -> None:
+    # A one-row local relation is already a single partition: one file, one task.
     record = spark.createDataFrame([(batch_id, cursor_ts, cursor_key, rows)], COMMIT_SCHEMA)
-    write_table(record.coalesce(1), f"{store}/{table}/batch={batch_id:012d}")
+    write_table(record, f"{store}/{table}/batch={batch_id:012d}")
 
 
 def analytics_table(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
@@ -121,9 +123,10 @@ def sync_table(spark: SparkSession, source: DataFrame, root: str, store: str, ta
     batch_id = 1 if last is None else int(last["batch_id"]) + 1
     normalizer = NORMALIZERS[table]
     if table not in VERSIONED:
-        rows = normalizer(source)
-        path = append_batch(rows, root, table, batch_id, spec.analytics_columns)
-        n = read_table(spark, path).count()
+        seen = Observation(f"{table}-batch-{batch_id}")
+        rows = normalizer(source).observe(seen, F.count(F.lit(1)).alias("n"))
+        append_batch(rows, root, table, batch_id, spec.analytics_columns)
+        n = int(seen.get["n"])
         commit(spark, store, table, batch_id, None, None, n)
         return n, None
 
@@ -144,15 +147,17 @@ def sync_table(spark: SparkSession, source: DataFrame, root: str, store: str, ta
         keys = next_page_keys(candidates, ts, key, page_size)
         candidates = (candidates.join(F.broadcast(keys), [ts, key], "left_semi")
                                 .select(*source.columns))
-    # The batch carries each row's full-precision version time, so the new
-    # cursor is read from exactly the rows that were written.
+    # The batch carries each row's full-precision version time, and the new
+    # cursor is observed on exactly the rows the write consumes (metrics of
+    # successful tasks only, so a retried task is not counted twice).
+    seen = Observation(f"{table}-batch-{batch_id}")
     rows = normalize.normalize_rows(
         normalize.distinct_versions(candidates, table).withColumn(SOURCE_VERSION, F.col(ts)),
         table, keep=(SOURCE_VERSION,))
-    path = append_batch(rows, root, table, batch_id, spec.analytics_columns + [SOURCE_VERSION])
-    top = (read_table(spark, path)
-           .agg(F.max(F.struct(SOURCE_VERSION, key)).alias("m"), F.count(F.lit(1)).alias("n"))
-           .first())
+    rows = rows.observe(seen, F.max(F.struct(SOURCE_VERSION, key)).alias("m"),
+                        F.count(F.lit(1)).alias("n"))
+    append_batch(rows, root, table, batch_id, spec.analytics_columns + [SOURCE_VERSION])
+    top = seen.get
     if top["n"] == 0:
         return 0, None if cursor is None else cursor[0]
     new_cursor = (top["m"][0], top["m"][1])
@@ -194,7 +199,7 @@ def sync_until_current(spark: SparkSession, sources: dict[str, DataFrame], root:
 
 def sync_folders(spark: SparkSession, name: str) -> tuple[str, str]:
     """A new analytics folder and cursor store under the shared folder."""
-    stamp = datetime.utcnow().strftime("%Y%m%dT%H%M%S%f")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     base = f"{shared_dir(spark)}/txlens-{name}-{stamp}"
     return f"{base}/analytics", f"{base}/cursors"
 
