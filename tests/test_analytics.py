@@ -34,6 +34,7 @@ CASES = [
     (A.enrich_transactions_report, A.ENRICH_TRANSACTIONS_SQL),
     (A.kyc_exposure_report, A.KYC_EXPOSURE_SQL),
     (A.merchant_exposure_report, A.MERCHANT_EXPOSURE_SQL),
+    (A.merchant_risk_trend_report, A.MERCHANT_RISK_TREND_SQL),
     (A.alert_details_report, A.ALERT_DETAILS_SQL),
     (A.transaction_violations_table, A.TRANSACTION_VIOLATIONS_SQL),
     (A.account_violations_table, A.ACCOUNT_VIOLATIONS_SQL),

@@ -14,6 +14,7 @@ CASES = [
     (reporting.user_baseline_report, reporting.USER_BASELINE_SQL, False),
     (reporting.current_table_counts, reporting.TABLE_COUNTS_SQL, True),
     (reporting.alert_backlog_report, reporting.ALERT_BACKLOG_SQL, False),
+    (reporting.user_risk_drift_report, reporting.USER_RISK_DRIFT_SQL, False),
 ]
 
 

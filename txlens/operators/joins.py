@@ -48,13 +48,16 @@ def merchant_exposure(tx: DataFrame, links: DataFrame, merchants: DataFrame) ->
 
     A transaction linked twice within a group counts once; linked to
     merchants in two groups, it counts in both. Links are reduced to distinct
-    (transaction, group) pairs before they meet the transactions.
+    (transaction, group) pairs before they meet the transactions; hashing them
+    on ``transaction_id`` first lets the distinct and the join share one
+    shuffle.
     """
     m = F.broadcast(merchants.select("merchant_id", "merchant_category", "risk_level"))
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
                   .select("transaction_id", "merchant_category", "risk_level")
+                  .repartition("transaction_id")
                   .distinct())
     facts = tx.select("transaction_id", "usd_amount", "is_flagged")
     return (pairs.join(facts, "transaction_id", "inner")
@@ -64,6 +67,35 @@ def merchant_exposure(tx: DataFrame, links: DataFrame, merchants: DataFrame) ->
                       F.sum("is_flagged").cast("bigint").alias("flagged_count")))
 
 
+def merchant_risk_trend(tx: DataFrame, links: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Weekly payment count, volume and flagged share per merchant risk level.
+
+    A week starts on Monday (UTC) of the transaction's creation time; a
+    transaction without one falls in the NULL week. A transaction paid to two
+    merchants of the same risk level counts once for that level. The links are
+    hashed on ``transaction_id`` once: that partitioning serves both the
+    distinct (transaction, level) pairs and the join with the current view,
+    which is already partitioned on the same key.
+    """
+    m = F.broadcast(merchants.select("merchant_id", "risk_level"))
+    pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
+                  .select("transaction_id", "merchant_id")
+                  .join(m, "merchant_id", "inner")
+                  .select("transaction_id", "risk_level")
+                  .repartition("transaction_id")
+                  .distinct())
+    facts = tx.select("transaction_id",
+                      F.date_trunc("week", "created_at").cast("date").alias("week_start"),
+                      "usd_amount", "is_flagged")
+    return (pairs.join(facts, "transaction_id", "inner")
+                 .groupBy("week_start", "risk_level")
+                 .agg(F.count(F.lit(1)).alias("tx_count"),
+                      F.sum("usd_amount").cast(DEC28).alias("total_volume"),
+                      F.sum("is_flagged").cast("bigint").alias("flagged_count"))
+                 .withColumn("flagged_share",
+                             F.col("flagged_count").cast("double") / F.col("tx_count")))
+
+
 def alert_details(alerts: DataFrame, tx: DataFrame, users: DataFrame) -> DataFrame:
     """Each alert with its transaction's amount and risk and its user's KYC level."""
     t = tx.select("transaction_id", "usd_amount", "risk_score")

@@ -108,6 +108,29 @@ def user_baseline(tx: DataFrame) -> DataFrame:
     )
 
 
+def user_risk_drift(tx: DataFrame, start, split, end) -> DataFrame:
+    """Change of each user's risk baseline from ``[start, split)`` to ``[split, end)``.
+
+    One row per user with a transaction created in either period: count and
+    mean risk score before and after, and ``risk_change`` (after minus
+    before), NULL when the user was inactive in one period. Both periods come
+    from one grouping on ``user_id`` with conditional aggregates, so a heavy
+    user is combined map-side instead of being joined with itself.
+    """
+    t0, t1, t2 = (F.lit(v).cast("timestamp") for v in (start, split, end))
+    created = F.col("created_at")
+    before = (created >= t0) & (created < t1)
+    after = (created >= t1) & (created < t2)
+    risk = F.col("risk_score").cast("double")
+    agg = (tx.filter((created >= t0) & (created < t2))
+             .groupBy("user_id")
+             .agg(F.count(F.when(before, F.lit(1))).alias("before_count"),
+                  F.avg(F.when(before, risk)).alias("before_avg_risk"),
+                  F.count(F.when(after, F.lit(1))).alias("after_count"),
+                  F.avg(F.when(after, risk)).alias("after_avg_risk")))
+    return agg.withColumn("risk_change", F.col("after_avg_risk") - F.col("before_avg_risk"))
+
+
 def table_counts(counts: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count)`` per table, ordered by name.
 

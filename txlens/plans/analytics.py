@@ -225,6 +225,12 @@ def merchant_exposure_report(spark: SparkSession, root: str) -> DataFrame:
                                    normalized_merchants(spark, root))
 
 
+def merchant_risk_trend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly merchant payments per risk level, to watch merchant drift."""
+    return joins.merchant_risk_trend(_tx(spark, root), _src(spark, root, "merchant_transactions"),
+                                     normalized_merchants(spark, root))
+
+
 def alert_details_report(spark: SparkSession, root: str) -> DataFrame:
     return joins.alert_details(normalized_alerts(spark, root), _tx(spark, root),
                                current_users_view(spark, root))
@@ -476,6 +482,17 @@ SELECT merchant_category, risk_level, count(*) AS tx_count,
 FROM p JOIN tx USING (transaction_id) GROUP BY ALL
 """
 
+MERCHANT_RISK_TREND_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_SQL},
+m AS ({NORMALIZED_MERCHANTS_SQL}),
+p AS (SELECT DISTINCT l.transaction_id, m.risk_level
+      FROM merchant_transactions l JOIN m ON m.merchant_id = l.merchant_id)
+SELECT date_trunc('week', created_at)::DATE AS week_start, risk_level, count(*) AS tx_count,
+       sum(usd_amount)::DECIMAL(28,2) AS total_volume, sum(is_flagged)::BIGINT AS flagged_count,
+       sum(is_flagged)::DOUBLE / count(*) AS flagged_share
+FROM p JOIN tx USING (transaction_id) GROUP BY ALL
+"""
+
 ALERT_DETAILS_SQL = f"""
 WITH {CURRENT_TRANSACTIONS_SQL}, {CURRENT_USERS_SQL},
 a AS ({NORMALIZED_ALERTS_SQL})

@@ -129,6 +129,27 @@ FROM tx GROUP BY user_id
 """
 
 
+def user_risk_drift_report(spark: SparkSession, root: str, start="2026-01-01 00:00:00",
+                           split="2026-04-01 00:00:00", end="2026-07-01 00:00:00") -> DataFrame:
+    """Each user's risk baseline in one period against the next, for re-review queues."""
+    return reports.user_risk_drift(current_tx(spark, root), start, split, end)
+
+
+USER_RISK_DRIFT_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_SQL},
+p AS (SELECT user_id, risk_score::DOUBLE AS risk,
+             created_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' AS before
+      FROM tx WHERE created_at >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+                AND created_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+g AS (SELECT user_id, count(*) FILTER (WHERE before) AS before_count,
+             avg(risk) FILTER (WHERE before) AS before_avg_risk,
+             count(*) FILTER (WHERE NOT before) AS after_count,
+             avg(risk) FILTER (WHERE NOT before) AS after_avg_risk
+      FROM p GROUP BY user_id)
+SELECT *, after_avg_risk - before_avg_risk AS risk_change FROM g
+"""
+
+
 def current_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current rows per analytics table: distinct keys of the versioned tables,
     all rows of the snapshot tables."""
