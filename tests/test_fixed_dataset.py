@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from txlens.operators import detect, features, normalize, reports, rollups, versions
+from txlens.operators import detect, features, joins, normalize, reports, rollups, versions
 from txlens.schemas import SPECS
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -159,3 +159,56 @@ def test_two_versions_in_one_timestamp_later_batch_wins(spark):
                                "user_id long, name string, updated_at timestamp, _batch_id long")
     got = versions.latest_version(df, "user_id", "updated_at", tiebreak=["_batch_id"]).collect()
     assert [r.name for r in got] == ["new"]
+
+
+def _tx_at(spark, rows):
+    """Transactions from (id, user, risk, created_at, updated_at, flagged) tuples."""
+    names = SPECS["transactions"].columns
+    out = []
+    for tid, uid, risk, created, updated, flagged in rows:
+        r = dict.fromkeys(names)
+        r.update(transaction_id=tid, transaction_hash=f"h{tid}", user_id=uid,
+                 amount=Decimal("1"), currency="BTC", usd_amount=Decimal(100 * tid),
+                 transaction_type="payment", risk_score=Decimal(risk), is_flagged=flagged,
+                 created_at=created, updated_at=updated)
+        out.append(tuple(r[n] for n in names))
+    df = spark.createDataFrame(out, SPECS["transactions"].schema)
+    return versions.current_transactions(df)
+
+
+def test_user_risk_drift_periods_and_versions(spark):
+    d = dt.datetime
+    tx = _tx_at(spark, [
+        (1, 1, "10", d(2026, 2, 1), d(2026, 2, 1), False),
+        (2, 1, "30", d(2026, 3, 31, 23, 59, 59), d(2026, 3, 31, 23, 59, 59), False),
+        (3, 1, "50", d(2026, 4, 1), d(2026, 4, 1), False),           # first instant of "after"
+        (4, 2, "40", d(2026, 5, 1), d(2026, 5, 1), False),           # active after only
+        (5, 3, "99", d(2026, 7, 1), d(2026, 7, 1), False),           # end is exclusive
+        (6, 4, "90", d(2026, 1, 5), d(2026, 1, 5), False),
+        (6, 4, "10", d(2026, 1, 5), d(2026, 1, 6), False),           # later version wins
+    ])
+    got = {r.user_id: tuple(r)[1:] for r in
+           reports.user_risk_drift(tx, "2026-01-01 00:00:00", "2026-04-01 00:00:00",
+                                   "2026-07-01 00:00:00").collect()}
+    assert got == {1: (2, 20.0, 1, 50.0, 30.0), 2: (0, None, 1, 40.0, None),
+                   4: (1, 10.0, 0, None, None)}
+
+
+def test_merchant_risk_trend_counts_a_payment_once_per_level(spark):
+    d = dt.datetime
+    tx = _tx_at(spark, [
+        (1, 1, "10", d(2026, 3, 4, 10), d(2026, 3, 4, 10), False),   # Wednesday
+        (2, 1, "80", d(2026, 3, 8, 23), d(2026, 3, 8, 23), True),    # Sunday, same week
+        (3, 2, "20", d(2026, 3, 9), d(2026, 3, 9), False),           # unknown merchant only
+    ])
+    merchants = normalize.normalize_merchants(spark.createDataFrame(
+        [(1, "a", "retail", "US", "high", True, T0), (2, "b", "retail", "US", "high", True, T0),
+         (3, "c", "retail", "US", "", True, T0)], SPECS["merchants"].schema))
+    links = spark.createDataFrame(
+        [(1, 1, 1, "card", T0), (2, 1, 2, "card", T0), (3, 1, 3, "card", T0),
+         (4, 2, 1, "card", T0), (5, 3, 9, "card", T0), (6, None, 1, "card", T0)],
+        SPECS["merchant_transactions"].schema)
+    got = sorted(tuple(r) for r in joins.merchant_risk_trend(tx, links, merchants).collect())
+    week = dt.date(2026, 3, 2)
+    assert got == [(week, "high", 2, Decimal("300.00"), 1, 0.5),
+                   (week, "low", 1, Decimal("100.00"), 0, 0.0)]
