@@ -487,7 +487,8 @@ WITH {CURRENT_TRANSACTIONS_SQL},
 m AS ({NORMALIZED_MERCHANTS_SQL}),
 p AS (SELECT DISTINCT l.transaction_id, m.risk_level
       FROM merchant_transactions l JOIN m ON m.merchant_id = l.merchant_id)
-SELECT date_trunc('week', created_at)::DATE AS week_start, risk_level, count(*) AS tx_count,
+SELECT date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week_start, risk_level,
+       count(*) AS tx_count,
        sum(usd_amount)::DECIMAL(28,2) AS total_volume, sum(is_flagged)::BIGINT AS flagged_count,
        sum(is_flagged)::DOUBLE / count(*) AS flagged_share
 FROM p JOIN tx USING (transaction_id) GROUP BY ALL
