@@ -212,3 +212,27 @@ def test_merchant_risk_trend_counts_a_payment_once_per_level(spark):
     week = dt.date(2026, 3, 2)
     assert got == [(week, "high", 2, Decimal("300.00"), 1, 0.5),
                    (week, "low", 1, Decimal("100.00"), 0, 0.0)]
+
+
+def test_alert_resolution_closure_rules(spark):
+    d = dt.datetime
+    # (alert id, type, severity, status, created, resolved); made up for the test
+    rows = [
+        (1, "rapid_succession", "HIGH ", "resolved", d(2026, 3, 1), d(2026, 3, 2)),  # exactly 24 h
+        (2, "rapid_succession", "high", "false_positive", d(2026, 3, 1), d(2026, 3, 3)),
+        (3, "rapid_succession", "high", "open", d(2026, 3, 1), None),
+        (4, "rapid_succession", "high", "resolved", d(2026, 3, 2), d(2026, 3, 1)),  # before creation
+        (5, "", None, None, None, d(2026, 3, 1)),
+    ]
+    names = SPECS["alerts"].columns
+    full = []
+    for aid, kind, sev, status, created, resolved in rows:
+        r = dict.fromkeys(names)
+        r.update(alert_id=aid, transaction_id=aid, user_id=1, alert_type=kind, severity=sev,
+                 status=status, created_at=created, resolved_at=resolved)
+        full.append(tuple(r[n] for n in names))
+    alerts = normalize.normalize_alerts(spark.createDataFrame(full, SPECS["alerts"].schema))
+    got = {(r.alert_type, r.severity): tuple(r)[2:]
+           for r in reports.alert_resolution(alerts).collect()}
+    assert got == {("rapid_succession", "high"): (4, 2, 1, 36.0, 48.0, 1),
+                   ("unknown", "low"): (1, 0, 0, None, None, 0)}

@@ -15,6 +15,7 @@ CASES = [
     (reporting.current_table_counts, reporting.TABLE_COUNTS_SQL, True),
     (reporting.alert_backlog_report, reporting.ALERT_BACKLOG_SQL, False),
     (reporting.user_risk_drift_report, reporting.USER_RISK_DRIFT_SQL, False),
+    (reporting.alert_resolution_report, reporting.ALERT_RESOLUTION_SQL, False),
 ]
 
 

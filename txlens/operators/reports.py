@@ -196,3 +196,27 @@ def alert_backlog(alerts: DataFrame, as_of) -> DataFrame:
     return (pending.groupBy(F.lower(F.trim("severity")).alias("severity"), bucket.alias("age_bucket"))
                    .agg(F.count(F.lit(1)).alias("alert_count"),
                         F.min("created_at").alias("oldest_created_at")))
+
+
+def alert_resolution(alerts: DataFrame, sla_hours: float = 24.0) -> DataFrame:
+    """How alerts get closed, per alert type and severity.
+
+    Severity is compared trimmed and lower-cased. An alert counts as closed
+    when it has a resolution time no earlier than its creation; per group:
+    all alerts, closed ones, false positives, mean and longest hours to
+    close, and closed alerts that met ``sla_hours``.
+    """
+    hours = ((F.unix_micros(F.col("resolved_at")) - F.unix_micros(F.col("created_at")))
+             / F.lit(3_600_000_000.0))
+    closed = (F.col("created_at").isNotNull() & F.col("resolved_at").isNotNull()
+              & (F.col("resolved_at") >= F.col("created_at")))
+    close_hours = F.when(closed, hours)
+    return (alerts.groupBy("alert_type", F.lower(F.trim("severity")).alias("severity"))
+                  .agg(F.count(F.lit(1)).alias("alert_count"),
+                       F.count(close_hours).alias("closed_count"),
+                       F.count(F.when(F.lower(F.trim("status")) == "false_positive", F.lit(1)))
+                        .alias("false_positive_count"),
+                       F.avg(close_hours).alias("avg_hours_to_close"),
+                       F.max(close_hours).alias("max_hours_to_close"),
+                       F.count(F.when(close_hours <= sla_hours, F.lit(1)))
+                        .alias("closed_within_sla")))

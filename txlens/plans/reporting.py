@@ -129,6 +129,32 @@ FROM tx GROUP BY user_id
 """
 
 
+def alert_resolution_report(spark: SparkSession, root: str, sla_hours=24.0) -> DataFrame:
+    """Closure counts and times of alerts per type and severity, against an SLA."""
+    from txlens.operators import normalize
+    use_utc(spark)
+    alerts = normalize.normalize_alerts(read_source(spark, root, "alerts"))
+    return reports.alert_resolution(alerts, sla_hours)
+
+
+ALERT_RESOLUTION_SQL = """
+WITH a AS (
+  SELECT coalesce(nullif(alert_type, ''), 'unknown') AS alert_type,
+         lower(trim(coalesce(nullif(severity, ''), 'low'))) AS severity,
+         lower(trim(coalesce(nullif(status, ''), 'open'))) AS status,
+         CASE WHEN date_trunc('millisecond', resolved_at) >= date_trunc('millisecond', created_at)
+              THEN (epoch_us(date_trunc('millisecond', resolved_at))
+                    - epoch_us(date_trunc('millisecond', created_at))) / 3600000000.0
+         END AS hours
+  FROM alerts)
+SELECT alert_type, severity, count(*) AS alert_count, count(hours) AS closed_count,
+       count(*) FILTER (WHERE status = 'false_positive') AS false_positive_count,
+       avg(hours) AS avg_hours_to_close, max(hours) AS max_hours_to_close,
+       count(*) FILTER (WHERE hours <= 24) AS closed_within_sla
+FROM a GROUP BY 1, 2
+"""
+
+
 def user_risk_drift_report(spark: SparkSession, root: str, start="2026-01-01 00:00:00",
                            split="2026-04-01 00:00:00", end="2026-07-01 00:00:00") -> DataFrame:
     """Each user's risk baseline in one period against the next, for re-review queues."""
