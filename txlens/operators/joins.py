@@ -2,10 +2,11 @@
 
 Dimensions are always read at their latest version first, or old versions
 would multiply the fact rows. Facts join dimensions with left joins so that
-the missing user 0 and dangling ids survive. The merchants catalogue is a
-fixed-size table that does not grow with activity, so it is broadcast; the
-user and wallet dimensions grow with the data and are left to the planner,
-which broadcasts them only when their measured size is small.
+the missing user 0 and dangling ids survive. The merchants catalogue does
+not grow with activity, so it is broadcast once a bounded count proves it
+small, and joined by the planner otherwise; the user and wallet dimensions
+grow with the data and are left to the planner, which broadcasts them only
+when their measured size is small.
 """
 
 from __future__ import annotations
@@ -18,6 +19,21 @@ from txlens.functions.columns import round_money
 
 DEC28 = T.DecimalType(28, 2)
 
+# Most merchant rows shipped whole to every task; a larger catalogue is shuffled instead.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def merchant_catalogue(merchants: DataFrame, *columns: str,
+                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The merchant ``columns`` a join needs, broadcast only when proven small.
+
+    Counting stops after ``limit + 1`` rows, so the check costs at most one
+    pass over a narrow projection; above the limit the join is left to the
+    planner (sort-merge, with adaptive skew handling).
+    """
+    m = merchants.select(*columns)
+    return F.broadcast(m) if m.limit(limit + 1).count() <= limit else m
+
 
 def enrich_transactions(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFrame:
     """Each transaction with its user's country and KYC level and its sending
@@ -52,7 +68,7 @@ def merchant_exposure(tx: DataFrame, links: DataFrame, merchants: DataFrame) ->
     on ``transaction_id`` first lets the distinct and the join share one
     shuffle.
     """
-    m = F.broadcast(merchants.select("merchant_id", "merchant_category", "risk_level"))
+    m = merchant_catalogue(merchants, "merchant_id", "merchant_category", "risk_level")
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
@@ -77,7 +93,7 @@ def merchant_risk_trend(tx: DataFrame, links: DataFrame, merchants: DataFrame) -
     distinct (transaction, level) pairs and the join with the current view,
     which is already partitioned on the same key.
     """
-    m = F.broadcast(merchants.select("merchant_id", "risk_level"))
+    m = merchant_catalogue(merchants, "merchant_id", "risk_level")
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
