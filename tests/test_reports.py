@@ -16,6 +16,7 @@ CASES = [
     (reporting.alert_backlog_report, reporting.ALERT_BACKLOG_SQL, False),
     (reporting.user_risk_drift_report, reporting.USER_RISK_DRIFT_SQL, False),
     (reporting.alert_resolution_report, reporting.ALERT_RESOLUTION_SQL, False),
+    (reporting.wallet_holdings_report, reporting.WALLET_HOLDINGS_SQL, False),
 ]
 
 

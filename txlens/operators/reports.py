@@ -220,3 +220,21 @@ def alert_resolution(alerts: DataFrame, sla_hours: float = 24.0) -> DataFrame:
                        F.max(close_hours).alias("max_hours_to_close"),
                        F.count(F.when(close_hours <= sla_hours, F.lit(1)))
                         .alias("closed_within_sla")))
+
+
+def wallet_holdings(wallets: DataFrame) -> DataFrame:
+    """Custody exposure per wallet type and currency over the current wallets.
+
+    Per group: wallets, active wallets, the balance held in active wallets,
+    the whole balance and the largest single balance. Sums stay exact
+    decimals; the few groups are combined map-side before one small shuffle.
+    """
+    dec = T.DecimalType(38, 8)
+    active = F.col("is_active") == 1
+    return (wallets.groupBy("wallet_type", "currency")
+                   .agg(F.count(F.lit(1)).alias("wallet_count"),
+                        F.count(F.when(active, F.lit(1))).alias("active_wallets"),
+                        F.coalesce(F.sum(F.when(active, F.col("balance"))).cast(dec),
+                                   F.lit(0).cast(dec)).alias("active_balance"),
+                        F.sum("balance").cast(dec).alias("total_balance"),
+                        F.max("balance").alias("max_balance")))

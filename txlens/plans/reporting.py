@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txlens.operators import reports, versions
-from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL, half_up_mean_sql
+from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL, CURRENT_WALLETS_SQL, half_up_mean_sql
 from txlens.session import use_utc
 from txlens.sources.tables import read_source
 
@@ -155,6 +155,22 @@ FROM a GROUP BY 1, 2
 """
 
 
+def wallet_holdings_report(spark: SparkSession, root: str) -> DataFrame:
+    """Balances held per wallet type and currency, for custody exposure."""
+    use_utc(spark)
+    return reports.wallet_holdings(versions.current_wallets(read_source(spark, root, "wallets")))
+
+
+WALLET_HOLDINGS_SQL = f"""
+WITH {CURRENT_WALLETS_SQL}
+SELECT wallet_type, currency, count(*) AS wallet_count,
+       count(*) FILTER (WHERE is_active = 1) AS active_wallets,
+       coalesce(sum(balance) FILTER (WHERE is_active = 1), 0)::DECIMAL(38,8) AS active_balance,
+       sum(balance)::DECIMAL(38,8) AS total_balance, max(balance) AS max_balance
+FROM cw GROUP BY 1, 2
+"""
+
+
 def user_risk_drift_report(spark: SparkSession, root: str, start="2026-01-01 00:00:00",
                            split="2026-04-01 00:00:00", end="2026-07-01 00:00:00") -> DataFrame:
     """Each user's risk baseline in one period against the next, for re-review queues."""
