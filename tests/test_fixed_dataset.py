@@ -236,3 +236,29 @@ def test_alert_resolution_closure_rules(spark):
            for r in reports.alert_resolution(alerts).collect()}
     assert got == {("rapid_succession", "high"): (4, 2, 1, 36.0, 48.0, 1),
                    ("unknown", "low"): (1, 0, 0, None, None, 0)}
+
+
+def test_wallet_holdings_current_versions_and_active_balance(spark):
+    d = dt.datetime
+    names = SPECS["wallets"].columns
+    # (wallet id, type, currency, balance, active, updated); made up for the test
+    rows = [
+        (1, "hot", "BTC", "1.5", True, d(2026, 1, 1)),
+        (1, "hot", "BTC", "2.5", True, d(2026, 2, 1)),     # later version replaces 1.5
+        (2, "hot", "BTC", "4", False, d(2026, 1, 1)),      # inactive: counted, not active
+        (3, "", "BTC", None, None, d(2026, 1, 1)),         # blank type reads hot, NULL balance 0
+        (4, "cold", "ETH", "10.12345678", True, d(2026, 1, 1)),
+    ]
+    full = []
+    for wid, kind, cur, bal, active, updated in rows:
+        r = dict.fromkeys(names)
+        r.update(wallet_id=wid, user_id=1, wallet_address=f"a{wid}", wallet_type=kind,
+                 currency=cur, balance=None if bal is None else Decimal(bal), is_active=active,
+                 created_at=updated, updated_at=updated)
+        full.append(tuple(r[n] for n in names))
+    wallets = versions.current_wallets(spark.createDataFrame(full, SPECS["wallets"].schema))
+    got = {(r.wallet_type, r.currency): tuple(r)[2:]
+           for r in reports.wallet_holdings(wallets).collect()}
+    D = Decimal
+    assert got == {("hot", "BTC"): (3, 1, D("2.5"), D("6.5"), D("4")),
+                   ("cold", "ETH"): (1, 1, D("10.12345678"), D("10.12345678"), D("10.12345678"))}
