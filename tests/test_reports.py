@@ -17,6 +17,7 @@ CASES = [
     (reporting.user_risk_drift_report, reporting.USER_RISK_DRIFT_SQL, False),
     (reporting.alert_resolution_report, reporting.ALERT_RESOLUTION_SQL, False),
     (reporting.wallet_holdings_report, reporting.WALLET_HOLDINGS_SQL, False),
+    (reporting.flag_reason_trend_report, reporting.FLAG_REASON_TREND_SQL, False),
 ]
 
 

@@ -238,3 +238,18 @@ def wallet_holdings(wallets: DataFrame) -> DataFrame:
                                    F.lit(0).cast(dec)).alias("active_balance"),
                         F.sum("balance").cast(dec).alias("total_balance"),
                         F.max("balance").alias("max_balance")))
+
+
+def flag_reason_trend(tx: DataFrame) -> DataFrame:
+    """Flagged transactions per week and flag reason, to see which rules drive review load.
+
+    A week starts on Monday (UTC) of the creation time; a missing reason is
+    the empty reason. Per group: flagged count, their USD volume and their
+    mean risk score.
+    """
+    flagged = tx.filter(F.col("is_flagged") == 1)
+    return (flagged.groupBy(F.date_trunc("week", "created_at").cast("date").alias("week_start"),
+                            "flag_reason")
+                   .agg(F.count(F.lit(1)).alias("flagged_count"),
+                        F.sum("usd_amount").cast(DEC28).alias("flagged_volume"),
+                        F.avg(F.col("risk_score").cast("double")).alias("avg_risk")))

@@ -171,6 +171,20 @@ FROM cw GROUP BY 1, 2
 """
 
 
+def flag_reason_trend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly flagged transactions per flag reason."""
+    return reports.flag_reason_trend(current_tx(spark, root))
+
+
+FLAG_REASON_TREND_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_SQL}
+SELECT date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week_start, flag_reason,
+       count(*) AS flagged_count, sum(usd_amount)::DECIMAL(28,2) AS flagged_volume,
+       avg(risk_score::DOUBLE) AS avg_risk
+FROM tx WHERE is_flagged = 1 GROUP BY 1, 2
+"""
+
+
 def user_risk_drift_report(spark: SparkSession, root: str, start="2026-01-01 00:00:00",
                            split="2026-04-01 00:00:00", end="2026-07-01 00:00:00") -> DataFrame:
     """Each user's risk baseline in one period against the next, for re-review queues."""
