@@ -262,3 +262,28 @@ def test_wallet_holdings_current_versions_and_active_balance(spark):
     D = Decimal
     assert got == {("hot", "BTC"): (3, 1, D("2.5"), D("6.5"), D("4")),
                    ("cold", "ETH"): (1, 1, D("10.12345678"), D("10.12345678"), D("10.12345678"))}
+
+
+def test_flag_reason_trend_reads_the_current_flag(spark):
+    d = dt.datetime
+    names = SPECS["transactions"].columns
+    # (id, reason, flagged, risk, created, updated); made up for the test
+    rows = [
+        (1, "Velocity limit", True, "80", d(2026, 3, 2), d(2026, 3, 2)),       # Monday
+        (2, "Velocity limit", True, "60", d(2026, 3, 8, 23), d(2026, 3, 8, 23)),
+        (3, None, True, "90", d(2026, 3, 9), d(2026, 3, 9)),                   # next week
+        (4, "Velocity limit", True, "70", d(2026, 3, 3), d(2026, 3, 3)),
+        (4, "Velocity limit", False, "10", d(2026, 3, 3), d(2026, 3, 4)),      # cleared later
+    ]
+    full = []
+    for tid, reason, flagged, risk, created, updated in rows:
+        r = dict.fromkeys(names)
+        r.update(transaction_id=tid, transaction_hash=f"h{tid}", user_id=1, amount=Decimal("1"),
+                 currency="BTC", usd_amount=Decimal(100 * tid), transaction_type="trade",
+                 risk_score=Decimal(risk), is_flagged=flagged, flag_reason=reason,
+                 created_at=created, updated_at=updated)
+        full.append(tuple(r[n] for n in names))
+    tx = versions.current_transactions(spark.createDataFrame(full, SPECS["transactions"].schema))
+    got = sorted(tuple(r) for r in reports.flag_reason_trend(tx).collect())
+    assert got == [(dt.date(2026, 3, 2), "Velocity limit", 2, Decimal("300.00"), 70.0),
+                   (dt.date(2026, 3, 9), "", 1, Decimal("300.00"), 90.0)]
