@@ -7,7 +7,14 @@ from txlens.sources.tables import read_source, scan_table
 JOBS = [reporting.overall_summary_report, reporting.user_stats_report,
         reporting.high_risk_transactions_report, reporting.country_stats_report,
         analytics.enrich_transactions_report, analytics.anomaly_report_job,
-        analytics.time_since_last_report, analytics.wallet_connections_report]
+        analytics.time_since_last_report, analytics.wallet_connections_report,
+        analytics.merchant_risk_trend_report, reporting.user_risk_drift_report,
+        reporting.alert_resolution_report, reporting.wallet_holdings_report,
+        reporting.flag_reason_trend_report]
+
+GROUPED = [analytics.merchant_risk_trend_report, reporting.user_risk_drift_report,
+           reporting.alert_resolution_report, reporting.wallet_holdings_report,
+           reporting.flag_reason_trend_report]
 
 
 def _plan(df):
@@ -69,3 +76,9 @@ def test_merchant_catalogue_is_broadcast_only_below_its_limit(spark, sf001):
     assert hinted(small) and "BroadcastHashJoin" in _plan(small)
     assert not hinted(big)
     assert sorted(small.collect()) == sorted(big.collect())
+
+
+@pytest.mark.parametrize("job", GROUPED, ids=[j.__name__ for j in GROUPED])
+def test_grouped_reports_combine_before_the_shuffle(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_" in plan
