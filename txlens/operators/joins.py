@@ -27,9 +27,10 @@ def merchant_catalogue(merchants: DataFrame, *columns: str,
                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """The merchant ``columns`` a join needs, broadcast only when proven small.
 
-    Counting stops after ``limit + 1`` rows, so the check costs at most one
-    pass over a narrow projection; above the limit the join is left to the
-    planner (sort-merge, with adaptive skew handling).
+    The count runs once, when the join is built, and stops after
+    ``limit + 1`` rows, so the check costs at most one pass over a narrow
+    projection; above the limit the join is left to the planner (sort-merge,
+    with adaptive skew handling).
     """
     m = merchants.select(*columns)
     return F.broadcast(m) if m.limit(limit + 1).count() <= limit else m
