@@ -82,3 +82,10 @@ def test_merchant_catalogue_is_broadcast_only_below_its_limit(spark, sf001):
 def test_grouped_reports_combine_before_the_shuffle(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "partial_" in plan
+
+
+@pytest.mark.parametrize("job", [analytics.merchant_exposure_report,
+                                 analytics.merchant_risk_trend_report])
+def test_merchant_links_are_deduplicated_before_their_shuffle(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_collect_set" in plan

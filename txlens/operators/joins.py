@@ -60,22 +60,33 @@ def kyc_exposure(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFra
                          round_money(F.avg("risk_score"), 2, 10).alias("avg_risk")))
 
 
+def groups_per_transaction(pairs: DataFrame, *groups: str) -> DataFrame:
+    """Distinct (transaction, group) rows, hash-partitioned on ``transaction_id``.
+
+    Each transaction's groups are gathered as a set: the partial aggregate
+    drops repeated links before the shuffle, even when one transaction holds
+    most of them, and a set never exceeds the catalogue's distinct groups.
+    The result stays partitioned on ``transaction_id``, so its join with the
+    current view, which is partitioned on the same key, adds no shuffle.
+    """
+    gathered = pairs.groupBy("transaction_id").agg(F.collect_set(F.struct(*groups)).alias("_g"))
+    return (gathered.select("transaction_id", F.explode("_g").alias("_g"))
+                    .select("transaction_id", *[F.col(f"_g.{g}").alias(g) for g in groups]))
+
+
 def merchant_exposure(tx: DataFrame, links: DataFrame, merchants: DataFrame) -> DataFrame:
     """Payment count, volume and flags per merchant category and risk level.
 
     A transaction linked twice within a group counts once; linked to
     merchants in two groups, it counts in both. Links are reduced to distinct
-    (transaction, group) pairs before they meet the transactions; hashing them
-    on ``transaction_id`` first lets the distinct and the join share one
-    shuffle.
+    (transaction, group) pairs before they meet the transactions.
     """
     m = merchant_catalogue(merchants, "merchant_id", "merchant_category", "risk_level")
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
-                  .select("transaction_id", "merchant_category", "risk_level")
-                  .repartition("transaction_id")
-                  .distinct())
+                  .select("transaction_id", "merchant_category", "risk_level"))
+    pairs = groups_per_transaction(pairs, "merchant_category", "risk_level")
     facts = tx.select("transaction_id", "usd_amount", "is_flagged")
     return (pairs.join(facts, "transaction_id", "inner")
                  .groupBy("merchant_category", "risk_level")
@@ -89,18 +100,14 @@ def merchant_risk_trend(tx: DataFrame, links: DataFrame, merchants: DataFrame) -
 
     A week starts on Monday (UTC) of the transaction's creation time; a
     transaction without one falls in the NULL week. A transaction paid to two
-    merchants of the same risk level counts once for that level. The links are
-    hashed on ``transaction_id`` once: that partitioning serves both the
-    distinct (transaction, level) pairs and the join with the current view,
-    which is already partitioned on the same key.
+    merchants of the same risk level counts once for that level.
     """
     m = merchant_catalogue(merchants, "merchant_id", "risk_level")
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
-                  .select("transaction_id", "risk_level")
-                  .repartition("transaction_id")
-                  .distinct())
+                  .select("transaction_id", "risk_level"))
+    pairs = groups_per_transaction(pairs, "risk_level")
     facts = tx.select("transaction_id",
                       F.date_trunc("week", "created_at").cast("date").alias("week_start"),
                       "usd_amount", "is_flagged")
