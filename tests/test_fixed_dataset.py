@@ -287,3 +287,12 @@ def test_flag_reason_trend_reads_the_current_flag(spark):
     got = sorted(tuple(r) for r in reports.flag_reason_trend(tx).collect())
     assert got == [(dt.date(2026, 3, 2), "Velocity limit", 2, Decimal("300.00"), 70.0),
                    (dt.date(2026, 3, 9), "", 1, Decimal("300.00"), 90.0)]
+
+
+def test_groups_per_transaction_collapses_a_hot_transaction(spark):
+    # Transaction 1 holds 3,000 of the 3,002 link rows, spread over eight partitions.
+    rows = [(1, "high" if i % 3 else "low") for i in range(3000)] + [(2, "low"), (3, None)]
+    pairs = spark.createDataFrame(rows, "transaction_id long, risk_level string").repartition(8)
+    got = sorted(joins.groups_per_transaction(pairs, "risk_level").collect(),
+                 key=lambda r: (r.transaction_id, r.risk_level or ""))
+    assert [tuple(r) for r in got] == [(1, "high"), (1, "low"), (2, "low"), (3, None)]
