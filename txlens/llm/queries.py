@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import archives, mixing, packing, sharding
+from txlens.llm import archives, mixing, packing, sharding, vectors
+from txlens.llm import near_duplicates as near_duplicate_texts
 from txlens.llm.tables import read_table
 
 
@@ -30,3 +31,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def capture_index(spark: SparkSession, root: str) -> DataFrame:
     """The index of a web archive of all pages, read back from the archive."""
     return archives.capture_histories(read_table(spark, root, "pages"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors with their near duplicates of the same label counted and grouped."""
+    return vectors.duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches among all vectors for every vector whose id 20 divides."""
+    return vectors.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """All documents grouped by a similarity of 0.8 or more between sets of four-word shingles."""
+    return near_duplicate_texts.near_duplicates(read_table(spark, root, "documents"), words=4)
