@@ -212,7 +212,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links reach) and ``kept``. Null texts and texts without words have no shingles and link
     with nothing; a shorter text than a shingle is one shingle. Repeated rows stay and share
-    their group. An empty table gives no rows.
+    their group; rows without an id are kept. An empty table gives no rows.
     """
     signed = saved(documents.select("doc_id", "text").mapInPandas(
         _signed(words), "doc_id long, n_shingles long, sum long, mixed long, signature binary"), "signatures")
@@ -236,5 +236,5 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
         *same, F.coalesce("component", "doc_id").alias("component_id"))
     out = signed.join(even(classes), same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return out.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import archives, mixing, packing, sharding, vectors
+from txlens.llm import archives, languages, licenses, mixing, packing, quality, sharding, vectors
 from txlens.llm import near_duplicates as near_duplicate_texts
 from txlens.llm.tables import read_table
 
@@ -46,3 +46,30 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """All documents grouped by a similarity of 0.8 or more between sets of four-word shingles."""
     return near_duplicate_texts.near_duplicates(read_table(spark, root, "documents"), words=4)
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every license notice in all documents, with its coverage and place."""
+    return licenses.scan_licenses(read_table(spark, root, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for all documents, learnt without a quarter of the labels."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = _remainder(4) == 2
+    rules = quality.fit_rules(documents, read_table(spark, root, "labels").filter(~held_out))
+    return quality.score_quality(documents, rules).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of all documents, learnt without a third of them."""
+    documents = read_table(spark, root, "documents")
+    held_out = _remainder(3) == 1
+    model = languages.learn_languages(documents.filter(~held_out))
+    return languages.identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,6 @@ def numbered(df: DataFrame, order: list, column: str = "position") -> DataFrame:
 def by_size(frames: Iterator[pd.DataFrame], column: str, limit: int) -> Iterator[pd.DataFrame]:
     """Cut frames so that ``column`` holds about ``limit`` characters at a time, or one row."""
     for frame in frames:
-        ends = frame[column].str.len().fillna(0).cumsum() // limit
-        for _, part in frame.groupby(ends.to_numpy(), sort=False):
+        sizes = [len(text) if isinstance(text, str) else 0 for text in frame[column]]
+        for _, part in frame.groupby(np.cumsum(sizes) // limit, sort=False):
             yield part
