@@ -13,6 +13,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,42 +29,62 @@ PLACE = PIECE + ", sequence_id long, offset long"
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join text across white space.
 
-    Words repeat, so each worker keeps the ids of words it has seen, as
-    little-endian unsigned 32-bit bytes, and starts afresh after ``keep`` words.
+    Words repeat, so each worker keeps the ids of words and word parts it has
+    seen, as little-endian unsigned 32-bit bytes, and drops them after ``keep``.
+    New words of Latin-1 letters, with marks behind them or not, skip the
+    tokenizer's general text handling if it treats such letters one by one.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    MARKS = ".,;:!?"
+
+    def __init__(self, path: str, keep: int = 800_000):
         from tokenizers import Tokenizer
         self._full = Tokenizer.from_file(path)
         self._special = tuple(t.content for t in self._full.get_added_tokens_decoder().values())
         self._keep = keep
         self._words: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
+        letters = [chr(c) for c in range(256) if chr(c).isalpha()]
+        self._letters = {ord(c): "".join(p for p, _ in self._split(c)) for c in letters}
+        self._plain = [p for p, _ in self._split("".join(letters) + self.MARKS)] == [
+            "".join(self._letters.values()), self.MARKS]
+
+    def _split(self, word: str) -> list[tuple[str, tuple[int, int]]]:
+        return self._full.pre_tokenizer.pre_tokenize_str(self._full.normalizer.normalize_str(word))
+
+    def _part(self, part: str) -> bytes:
+        if (ids := self._parts.get(part)) is None:
+            ids = np.array([t.id for t in self._full.model.tokenize(part)], "<u4").tobytes()
+            self._parts[part] = ids
+        return ids
 
     def _word(self, word: str) -> bytes:
+        letters = word.rstrip(self.MARKS)
+        if self._plain and letters.isalpha() and (letters.isascii() or max(letters) < "\u0100"):
+            ids = self._part(letters.translate(self._letters))
+            return ids + self._part(word[len(letters):]) if len(letters) < len(word) else ids
         if any(s in word for s in self._special):
             return np.array(self._full.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        found = []
-        for part, _ in self._full.pre_tokenizer.pre_tokenize_str(
-                self._full.normalizer.normalize_str(word)):
-            if (ids := self._parts.get(part)) is None:
-                ids = np.array([t.id for t in self._full.model.tokenize(part)], "<u4").tobytes()
-                self._parts[part] = ids
-            found.append(ids)
-        return b"".join(found)
+        return b"".join([self._part(part) for part, _ in self._split(word)])
 
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
+        words = text.replace("\n", " ").split(" ")
         known = self._words
         for word in set(words).difference(known):
             known[word] = self._word(word)
         ids = b"".join([known[w] for w in words])
-        if len(known) > self._keep:
-            known.clear()
-            self._parts.clear()
+        for seen in (known, self._parts):
+            if len(seen) > self._keep:
+                seen.clear()
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer; later tasks of the same worker go on with its words."""
+    return WordTokenizer(path)
+
+
 class OpenSequences:
     """Open sequences by remaining room: a segment tree finds the tightest fit."""
 
@@ -122,7 +143,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str | None = None,
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        encoder = WordTokenizer(path)
+        encoder = word_tokenizer(path)
         end = np.array([end_id], "<u4").tobytes()
         for frame in by_size(frames, "text", 4_000_000):
             rows = []
