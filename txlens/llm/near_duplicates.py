@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from txlens.llm.components import connected_components
 from txlens.llm.tables import by_size, even, saved
 
-CHUNKS, WIDTH = 12, 5
+CHUNKS, WIDTH = 9, 5
 SYMBOLS = CHUNKS * WIDTH
 
 _ODD = np.random.default_rng(20).integers(1 << 62, size=4096, dtype="uint64") * np.uint64(2) + np.uint64(1)
@@ -104,28 +104,7 @@ def _keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chunks = parts.reshape(-1, CHUNKS, WIDTH)
         keys = chunks.sum(axis=2, dtype="uint64")[:, :, None] - chunks
         keys = _mixed(keys.reshape(-1, SYMBOLS) + _ODD[3072:3072 + SYMBOLS]).astype("int64")
-        yield pd.DataFrame({"key": keys.ravel()} | {
-            c: np.repeat(frame[c].to_numpy(), SYMBOLS) for c in ("doc_id", "n_shingles")})
-
-
-def _distances(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        a, b = (np.frombuffer(b"".join(frame[c]), "uint16").reshape(-1, SYMBOLS) for c in ("sign_a", "sign_b"))
-        yield frame[["a", "b"]].assign(distance=(a != b).sum(axis=1))
-
-
-def _with_distance(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose signatures and set sizes allow the similarity.
-
-    Up to six standard deviations more symbols may differ than expected at the threshold.
-    """
-    for side in "ab":
-        pairs = pairs.join(classes.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sign_{side}"),
-                                          F.col("n_shingles").alias(f"n_{side}")), side)
-    pairs = pairs.filter(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * round(100 * similarity))
-    apart = SYMBOLS * (1 - similarity) + 6 * (SYMBOLS * similarity * (1 - similarity)) ** 0.5
-    return pairs.select("a", "b", "sign_a", "sign_b").mapInPandas(
-        _distances, "a long, b long, distance int").filter(F.col("distance") <= apart)
+        yield pd.DataFrame({"key": keys.ravel(), "doc_id": np.repeat(frame["doc_id"].to_numpy(), SYMBOLS)})
 
 
 def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -135,11 +114,11 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": [
                 s.tobytes() for s in shingle_sets(frame["text"].tolist(), words)]})
 
-    return saved(documents.select("doc_id", "text").join(wanted.distinct(), "doc_id", "left_semi")
+    return saved(documents.select("doc_id", "text").hint("merge").join(wanted, "doc_id", "left_semi")
                           .mapInPandas(sets, "doc_id long, shingles binary"), "shingles")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -150,9 +129,9 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
                 good.append(100 * (len(x) + len(y) - union) >= percent * union)
             yield frame.loc[good, ["a", "b"]]
 
-    full = _full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     for side in "ab":
-        pairs = pairs.join(full.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        own = sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}"))
+        pairs = pairs.join(own.hint("merge"), side)
     return saved(pairs.select("a", "b", "set_a", "set_b").mapInPandas(compare, "a long, b long"), "links")
 
 
@@ -183,7 +162,7 @@ def _compare_region(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": a, "b": b}, dtype="int64")
 
 
-def _links_between(met: DataFrame, parts: DataFrame, documents: DataFrame, words: int, percent: int,
+def _links_between(met: DataFrame, parts: DataFrame, sets: DataFrame, percent: int,
                    block: int = 2_000_000) -> DataFrame:
     """Links between documents that share a key but no component yet.
 
@@ -191,17 +170,18 @@ def _links_between(met: DataFrame, parts: DataFrame, documents: DataFrame, words
     documents of different components under one key so meet in a region, where full sets
     are compared, in blocks of about ``block`` shingles. No pairs leave the tasks but links.
     """
-    rows = met.select("key", "doc_id", "n_shingles").join(
+    rows = met.select("key", "doc_id").join(
         parts, F.col("id") == F.col("doc_id"), "left").withColumn("component", F.coalesce("component", "doc_id"))
     main = (rows.groupBy("key", "component").count().groupBy("key")
                 .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
                 .filter("parts > 1").select("key", "main"))
-    rows = saved(rows.join(even(main), "key").select("main", "doc_id", "component", "n_shingles").distinct(), "regions")
-    blocks = rows.groupBy("main").agg(F.ceil(F.sum("n_shingles") / block).alias("blocks"))
+    rows = saved(rows.join(even(main), "key").select("main", "doc_id", "component").distinct(), "regions")
+    sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).alias("size"))
+    blocks = rows.join(sizes, "doc_id").groupBy("main").agg(F.ceil(F.sum("size") / block).alias("blocks"))
     rows = (rows.join(even(blocks), "main").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                 .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
-    rows = rows.join(_full_sets(documents, rows.select("doc_id"), words), "doc_id")
+    rows = rows.join(sets.hint("merge"), "doc_id")
     return saved(rows.groupBy("main", "first", "second").applyInPandas(
         lambda frame: _compare_region(frame, percent), "a long, b long"), "links")
 
@@ -219,18 +199,18 @@ def near_duplicates(documents: DataFrame, words: int = 5, similarity: float = 0.
     same = ["n_shingles", "sum", "mixed"]
     classes = saved(signed.filter("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "classes")
-    keys = classes.select("doc_id", "n_shingles", "signature").mapInPandas(
-        _keys, "key long, doc_id long, n_shingles long")
+    keys = classes.select("doc_id", "signature").mapInPandas(_keys, "key long, doc_id long")
     met = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     met = saved(keys.join(even(met), "key"), "met")
 
-    pairs = met.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b"))
-    pairs = _with_distance(pairs.filter("a <> b").distinct(), classes, similarity)
-    nearest = saved(pairs.groupBy("b").agg(F.min_by("a", F.struct("distance", "a")).alias("a")), "nearest")
+    # the more keys two documents share, the closer they are; who shares few is compared later
+    pairs = met.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).filter("a <> b")
+    pairs = pairs.groupBy("a", "b").count().filter(F.col("count") >= CHUNKS // 2)
+    nearest = saved(pairs.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")), "nearest")
+    sets = _full_sets(documents, met.select("doc_id").distinct(), words)
     percent = round(100 * similarity)
-    links = _confirmed(nearest, documents, words, percent)
-    links = links.unionByName(_links_between(
-        met, connected_components(links), documents, words, percent))
+    links = _confirmed(nearest, sets, percent)
+    links = links.unionByName(_links_between(met, connected_components(links), sets, percent))
     parts = connected_components(links)
     classes = classes.join(parts, F.col("doc_id") == F.col("id"), "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id"))
