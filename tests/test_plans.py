@@ -60,24 +60,6 @@ def test_initial_load_pages_continue_in_cursor_order(spark, sf001):
     assert rest.select("transaction_id", "updated_at").distinct().count() + 500 == total
 
 
-def test_merchant_catalogue_is_broadcast_only_below_its_limit(spark, sf001):
-    from txlens.operators.joins import merchant_catalogue
-    merchants = read_source(spark, sf001, "merchants")
-    links = read_source(spark, sf001, "merchant_transactions")
-
-    def joined(limit):
-        m = merchant_catalogue(merchants, "merchant_id", "risk_level", limit=limit)
-        return links.join(m, "merchant_id")
-
-    def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-    small, big = joined(10_000), joined(1)
-    assert hinted(small) and "BroadcastHashJoin" in _plan(small)
-    assert not hinted(big)
-    assert sorted(small.collect()) == sorted(big.collect())
-
-
 @pytest.mark.parametrize("job", GROUPED, ids=[j.__name__ for j in GROUPED])
 def test_grouped_reports_combine_before_the_shuffle(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()

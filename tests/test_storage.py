@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of, same_rows
 from tests.conftest import data_dir, duck
-from txlens.operators import changes, normalize
+from txlens.operators import changes, normalize, versions
 from txlens.plans import storage, sync, upkeep
 from txlens.session import fresh_dir
 from txlens.sources.extract import page_cursor, paged_extract
@@ -127,16 +127,16 @@ def test_late_rows_behind_cursor_are_picked_up(spark):
 
 
 def test_time_range_scan_prunes_months(spark, sf001):
-    history = normalize.normalize_transactions(read_source(spark, sf001, "transactions"))
-    path = fresh_dir(spark, "t-history")
-    storage.partition_transactions(spark, history, path).collect()
+    current = versions.current_transactions(read_source(spark, sf001, "transactions"))
+    path = fresh_dir(spark, "t-current")
+    storage.partition_transactions(spark, current, path).collect()
     scan = storage.scan_time_range(spark, path, "2026-02-10 00:00:00", "2026-03-05 00:00:00")
     plan = scan._jdf.queryExecution().executedPlan().toString()
     part = plan[plan.index("PartitionFilters"):].split("]")[0]
     assert "yyyymm" in part and "202602" in part and "202603" in part
     pushed = plan[plan.index("PushedFilters"):].split("]")[0]
     assert "created_at" in pushed
-    assert spark.sql("SELECT count(*) FROM transactions").first()[0] == scan.count()
+    assert spark.sql("SELECT count(*) FROM transactions").first()[0] == current.count()
 
 
 def test_partition_layout_round_trips_and_sorts(spark, sf001):

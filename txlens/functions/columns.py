@@ -63,7 +63,7 @@ def code_point_length(c: str | Column) -> Column:
 
 
 # Four dot-separated decimal numbers, each 0-255, without signs or blanks.
-IPV4_PATTERN = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
+IPV4_PATTERN = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\z"
 
 
 def is_ipv4(c: str | Column) -> Column:

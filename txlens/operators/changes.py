@@ -116,8 +116,11 @@ def parse_object(c: str) -> F.Column:
     String values come without quotes, other values as their JSON text, and a
     JSON null as NULL. Invalid JSON and non-objects read as an empty map.
     """
-    parsed = F.from_json(F.col(c), JSON_OBJECT, {"mode": "PERMISSIVE"})
-    return F.coalesce(parsed, F.create_map().cast(JSON_OBJECT))
+    # read as the only element of an array, since the parser ignores text after an object
+    listed = F.from_json(F.concat(F.lit("["), F.col(c), F.lit("]")), T.ArrayType(JSON_OBJECT),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = F.when((F.size(listed) == 1) & F.col(c).rlike(r"\}\s*\z"), listed[0])
+    return F.coalesce(whole, F.create_map().cast(JSON_OBJECT))
 
 
 def audit_field_changes(audit_log: DataFrame) -> DataFrame:

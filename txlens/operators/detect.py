@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import country, epoch_ms, is_multiple_of
+from txlens.functions.skew import dealt
 
 HIT_COLUMNS = ["transaction_id", "user_id", "created_at", "usd_amount", "alert_type"]
 HIGH_RISK_COUNTRIES = ("RU", "CN", "KP")
@@ -39,7 +40,7 @@ def large_amount_flags(tx: DataFrame, threshold=10_000_000, z=None) -> DataFrame
         return tx.withColumn("_large", F.coalesce(rule, F.lit(False)))
     stats = user_amount_stats(tx)
     zscore = (F.col("usd_amount").cast("double") - F.col("avg_amount")) / F.col("std_amount")
-    joined = tx.join(stats, "user_id", "left")
+    joined = tx.join(dealt(stats), "user_id", "left")
     return (joined.withColumn("_large", F.coalesce(
                 rule | ((F.col("std_amount") > 0) & (zscore > F.lit(float(z)))), F.lit(False)))
                   .drop("avg_amount", "std_amount"))

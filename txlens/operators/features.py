@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.functions.columns import country, epoch_ms
+from txlens.functions.skew import dealt
 from txlens.operators.detect import user_amount_stats
 
 DEC28 = T.DecimalType(28, 2)
@@ -55,7 +56,7 @@ def amount_vs_baseline(tx: DataFrame) -> DataFrame:
     stats = user_amount_stats(tx)
     amount = F.col("usd_amount").cast("double")
     return (tx.select("transaction_id", "user_id", "usd_amount")
-              .join(stats, "user_id", "left")
+              .join(dealt(stats), "user_id", "left")
               .select("transaction_id", "user_id", "usd_amount", "avg_amount", "std_amount",
                       F.when(F.col("avg_amount") != 0, amount / F.col("avg_amount"))
                        .alias("amount_ratio"),
@@ -165,7 +166,7 @@ def transaction_features(tx: DataFrame) -> DataFrame:
     crisk = country_risk(tx).select("transaction_id", "country_avg_risk", "country_flag_rate")
     label = tx.select("transaction_id", F.col("is_flagged").alias("label"))
     return (base.join(since, "transaction_id", "left")
-                .join(freq, "user_id", "left")
+                .join(dealt(freq), "user_id", "left")
                 .join(crisk, "transaction_id", "left")
                 .join(label, "transaction_id", "left")
                 .select("transaction_id", "user_id", "usd_amount", "amount_ratio",

@@ -39,14 +39,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).filter(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id of its component.
 
     ``edges`` has columns ``u`` and ``v``; direction and repeats do not matter.
     """
     current = _sym(edges).checkpoint(eager=True)
     nodes = current.select(F.col("u").alias("node")).distinct()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         changed = (nxt.exceptAll(current.filter(F.col("u") > F.col("v"))).limit(1).count()
                    + current.filter(F.col("u") > F.col("v")).exceptAll(nxt).limit(1).count())

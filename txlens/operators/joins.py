@@ -16,48 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.functions.columns import round_money
+from txlens.functions.skew import dealt
 
 DEC28 = T.DecimalType(28, 2)
 
-# Most merchant rows shipped whole to every task; a larger catalogue is shuffled instead.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def merchant_catalogue(merchants: DataFrame, *columns: str,
-                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The merchant ``columns`` a join needs, broadcast only when proven small.
-
-    The count runs once, when the join is built, and stops after
-    ``limit + 1`` rows, so the check costs at most one pass over a narrow
-    projection; above the limit the join is left to the planner (sort-merge,
-    with adaptive skew handling).
-    """
-    m = merchants.select(*columns)
-    return F.broadcast(m) if m.limit(limit + 1).count() <= limit else m
+def _with_owner(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFrame:
+    u = users.select("user_id", F.col("country_code").alias("user_country_code"), "kyc_level")
+    w = wallets.select(F.col("wallet_id").alias("from_wallet_id"), "wallet_type")
+    return tx.join(dealt(u), "user_id", "left").join(dealt(w), "from_wallet_id", "left")
 
 
 def enrich_transactions(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFrame:
     """Each transaction with its user's country and KYC level and its sending
     wallet's type; NULL where the user or wallet does not exist."""
-    u = users.select("user_id", F.col("country_code").alias("user_country_code"), "kyc_level")
-    w = wallets.select(F.col("wallet_id").alias("from_wallet_id"), "wallet_type")
-    return (tx.select("transaction_id", "user_id", "from_wallet_id", "usd_amount")
-              .join(u, "user_id", "left")
-              .join(w, "from_wallet_id", "left")
-              .select("transaction_id", "user_id", "from_wallet_id", "usd_amount",
-                      "user_country_code", "kyc_level", "wallet_type"))
+    facts = tx.select("transaction_id", "user_id", "from_wallet_id", "usd_amount")
+    return _with_owner(facts, users, wallets).select(
+        "transaction_id", "user_id", "from_wallet_id", "usd_amount",
+        "user_country_code", "kyc_level", "wallet_type")
 
 
 def kyc_exposure(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFrame:
     """Count, volume, flags and mean risk per (KYC level, wallet type); NULL is a group."""
-    enriched = enrich_transactions(tx, users, wallets)
-    facts = tx.select("transaction_id", "is_flagged", "risk_score")
-    return (enriched.join(facts, "transaction_id", "inner")
-                    .groupBy("kyc_level", "wallet_type")
-                    .agg(F.count(F.lit(1)).alias("tx_count"),
-                         F.sum("usd_amount").cast(DEC28).alias("total_volume"),
-                         F.sum("is_flagged").cast("bigint").alias("flagged_count"),
-                         round_money(F.avg("risk_score"), 2, 10).alias("avg_risk")))
+    facts = tx.select("user_id", "from_wallet_id", "usd_amount", "is_flagged", "risk_score")
+    return (_with_owner(facts, users, wallets)
+            .groupBy("kyc_level", "wallet_type")
+            .agg(F.count(F.lit(1)).alias("tx_count"),
+                 F.sum("usd_amount").cast(DEC28).alias("total_volume"),
+                 F.sum("is_flagged").cast("bigint").alias("flagged_count"),
+                 round_money(F.avg("risk_score"), 2, 10).alias("avg_risk")))
 
 
 def groups_per_transaction(pairs: DataFrame, *groups: str) -> DataFrame:
@@ -81,7 +68,7 @@ def merchant_exposure(tx: DataFrame, links: DataFrame, merchants: DataFrame) ->
     merchants in two groups, it counts in both. Links are reduced to distinct
     (transaction, group) pairs before they meet the transactions.
     """
-    m = merchant_catalogue(merchants, "merchant_id", "merchant_category", "risk_level")
+    m = merchants.select("merchant_id", "merchant_category", "risk_level")
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
@@ -102,7 +89,7 @@ def merchant_risk_trend(tx: DataFrame, links: DataFrame, merchants: DataFrame) -
     transaction without one falls in the NULL week. A transaction paid to two
     merchants of the same risk level counts once for that level.
     """
-    m = merchant_catalogue(merchants, "merchant_id", "risk_level")
+    m = merchants.select("merchant_id", "risk_level")
     pairs = (links.filter(F.col("transaction_id").isNotNull() & F.col("merchant_id").isNotNull())
                   .select("transaction_id", "merchant_id")
                   .join(m, "merchant_id", "inner")
@@ -126,7 +113,7 @@ def alert_details(alerts: DataFrame, tx: DataFrame, users: DataFrame) -> DataFra
     u = users.select("user_id", "kyc_level")
     return (alerts.select("alert_id", "alert_type", "severity", "status", "transaction_id",
                           "user_id")
-                  .join(t, "transaction_id", "left")
-                  .join(u, "user_id", "left")
+                  .join(dealt(t), "transaction_id", "left")
+                  .join(dealt(u), "user_id", "left")
                   .select("alert_id", "alert_type", "severity", "status", "transaction_id",
                           "usd_amount", "risk_score", "kyc_level"))

@@ -17,6 +17,9 @@ from txlens.functions.columns import cut_ms, fill, flag01
 from txlens.schemas import (ALERTS, MERCHANTS, NOW, SPECS, TRANSACTIONS, USERS, WALLETS,
                             TableSpec)
 
+# Written beside each row: its version time before the cut to milliseconds.
+SOURCE_VERSION = "_source_version"
+
 
 def normalized_columns(spec: TableSpec, df: DataFrame) -> list[Column]:
     """The analytics-side projection of ``df`` for ``spec``."""
@@ -50,15 +53,42 @@ def distinct_versions(df: DataFrame, table: str) -> DataFrame:
 
 
 def _versions(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct versions: replayed copies once, and of two versions that fall
-    in one millisecond only the later one (by full-precision version time)."""
-    key = list(spec.key)
-    ms = cut_ms(spec.version)
-    w = Window.partitionBy(*key, ms).orderBy(F.col(spec.version).desc())
+    """Distinct versions: replayed copies once. Of two transaction versions in one
+    millisecond only the later one stays (by full-precision version time)."""
+    moment = cut_ms(spec.version) if spec is TRANSACTIONS else F.col(spec.version)
+    w = Window.partitionBy(*spec.key, moment).orderBy(F.col(spec.version).desc())
     return (df.withColumn("_rank", F.row_number().over(w))
               .filter("_rank = 1").drop("_rank"))
 
 
+def versioned_rows(df: DataFrame, table: str) -> DataFrame:
+    """Distinct versions, normalized, each with its uncut version time in ``SOURCE_VERSION``."""
+    spec = SPECS[table]
+    return normalize_rows(_versions(df, spec).withColumn(SOURCE_VERSION, F.col(spec.version)),
+                          table, keep=(SOURCE_VERSION,))
+
+
+def unwritten(rows: DataFrame, written: DataFrame, table: str) -> DataFrame:
+    """``rows`` whose version ``written`` lacks; both carry ``SOURCE_VERSION``.
+
+    A transaction version also counts as written if a later one of its millisecond is.
+    """
+    own, other = F.col(SOURCE_VERSION), F.col("_w")
+    same = (cut_ms(SOURCE_VERSION) == F.col("_w_ms")) & (
+        other >= own if table == "transactions" else other == own)
+    for k in SPECS[table].key:
+        same = same & (F.col(k) == F.col(f"_w_{k}"))
+    return rows.join(written.select(
+        F.col(SOURCE_VERSION).alias("_w"), cut_ms(SOURCE_VERSION).alias("_w_ms"),
+        *[F.col(k).alias(f"_w_{k}") for k in SPECS[table].key]), same, "left_anti")
+
+
+def later_in_millisecond(written: DataFrame) -> DataFrame:
+    """Of written transaction versions in one millisecond, the later one."""
+    w = Window.partitionBy("transaction_id", "updated_at").orderBy(F.col(SOURCE_VERSION).desc())
+    return written.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
 def normalize_users(users: DataFrame) -> DataFrame:
     """Every distinct users version, normalized."""
     return normalize_rows(_versions(users, USERS), "users")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import code_point_length, is_ipv4
+from txlens.functions.skew import dealt
 from txlens.schemas import SPECS
 
 
@@ -100,7 +101,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
         refs = (tables[child].filter(F.col(column).isNotNull())
                 .select(F.col(child_key).alias("child_key"), F.col(column).alias("missing_id"))
                 .distinct())
-        parts.append(refs.join(keys, "missing_id", "left_anti")
+        parts.append(refs.join(dealt(keys), "missing_id", "left_anti")
                          .select(F.lit(child).alias("child_table"), "child_key",
                                  F.lit(column).alias("column_name"), "missing_id"))
     out = parts[0]

@@ -177,7 +177,8 @@ BACKLOG_AGES = (("under_1d", 1), ("1d_to_7d", 7), ("7d_to_30d", 30), ("over_30d"
 def alert_backlog(alerts: DataFrame, as_of) -> DataFrame:
     """Open and investigating alerts at ``as_of`` by severity and age bucket.
 
-    Status and severity are compared trimmed and lower-cased; alerts created
+    An alert resolved only after ``as_of`` was still pending then. Status and
+    severity are compared trimmed and lower-cased; alerts created
     after ``as_of`` or without a creation time are left out. Per (severity,
     age bucket): the count and the oldest creation time.
     """
@@ -191,7 +192,8 @@ def alert_backlog(alerts: DataFrame, as_of) -> DataFrame:
             bucket = F.when(age_days < bound, F.lit(label))
         else:
             bucket = bucket.when(age_days < bound, F.lit(label))
-    pending = alerts.filter(F.lower(F.trim("status")).isin("open", "investigating")
+    unresolved = F.lower(F.trim("status")).isin("open", "investigating")
+    pending = alerts.filter((unresolved | F.coalesce(F.col("resolved_at") > now, F.lit(False)))
                             & F.col("created_at").isNotNull() & (F.col("created_at") <= now))
     return (pending.groupBy(F.lower(F.trim("severity")).alias("severity"), bucket.alias("age_bucket"))
                    .agg(F.count(F.lit(1)).alias("alert_count"),

@@ -262,14 +262,12 @@ def orphan_references_report(spark: SparkSession, root: str) -> DataFrame:
 
 NORMALIZED_USERS_SQL = f"""
 SELECT {NORMALIZED_USER_COLUMNS_SQL} FROM users
-QUALIFY row_number() OVER (PARTITION BY user_id, date_trunc('millisecond', updated_at)
-                           ORDER BY updated_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY user_id, updated_at) = 1
 """
 
 NORMALIZED_WALLETS_SQL = f"""
 SELECT {NORMALIZED_WALLET_COLUMNS_SQL} FROM wallets
-QUALIFY row_number() OVER (PARTITION BY wallet_id, date_trunc('millisecond', updated_at)
-                           ORDER BY updated_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY wallet_id, updated_at) = 1
 """
 
 NORMALIZED_MERCHANTS_SQL = """

@@ -255,7 +255,8 @@ WITH a AS (
          (epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(date_trunc('millisecond', created_at)))
            / 86400000000.0 AS age
   FROM alerts
-  WHERE lower(trim(coalesce(nullif(status, ''), 'open'))) IN ('open', 'investigating')
+  WHERE (lower(trim(coalesce(nullif(status, ''), 'open'))) IN ('open', 'investigating')
+         OR date_trunc('millisecond', resolved_at) > TIMESTAMPTZ '2026-07-01 00:00:00+00')
     AND created_at IS NOT NULL
     AND date_trunc('millisecond', created_at) <= TIMESTAMPTZ '2026-07-01 00:00:00+00')
 SELECT severity,

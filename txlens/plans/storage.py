@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 
 from txlens.functions.columns import yyyymm
 from txlens.operators import normalize, reports, versions
+from txlens.operators.normalize import SOURCE_VERSION
 from txlens.schemas import SPECS, SYNCED, VERSIONED
+from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL
 from txlens.session import fresh_dir, use_utc
 from txlens.sources.sinks import read_table, write_partitioned, write_table
 from txlens.sources.tables import read_source, read_sources, register_views
@@ -67,34 +69,38 @@ def partition_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     return partition_transactions(spark, history, fresh_dir(spark, "history"))
 
 
-def scan_time_range(spark: SparkSession, history_path: str, start, end) -> DataFrame:
-    """Current transactions created in ``[start, end)``, reading only the overlapping months.
+def scan_time_range(spark: SparkSession, path: str, start, end) -> DataFrame:
+    """Transactions created in ``[start, end)``, reading only the overlapping months.
+
+    ``path`` holds the current transactions by month: a later version may change
+    the creation time, so the latest one is chosen before the range applies.
 
     The month bounds are literals on the partition column, so the scan prunes
     every other month folder; the ``created_at`` bounds are pushed into the
-    Parquet reader. All versions of a transaction share its creation time,
-    so the range can be applied before choosing the latest version.
+    Parquet reader. The whole table is open to SQL as ``transactions``.
     """
     s, e = _ts(start), _ts(end)
     last = e - timedelta(microseconds=1)
-    history = read_table(spark, history_path)
-    history.createOrReplaceTempView("transactions_history")
-    rows = history.filter((F.col("yyyymm") >= _month(s)) & (F.col("yyyymm") <= _month(last))
+    table = read_table(spark, path)
+    table.createOrReplaceTempView("transactions")
+    rows = table.filter((F.col("yyyymm") >= _month(s)) & (F.col("yyyymm") <= _month(last))
                           & (F.col("created_at") >= F.lit(s)) & (F.col("created_at") < F.lit(e)))
-    current = versions.latest_version(rows, "transaction_id", "updated_at")
-    current.createOrReplaceTempView("transactions")
-    return current.select("transaction_id", "user_id", "usd_amount", "risk_score",
+    return rows.select("transaction_id", "user_id", "usd_amount", "risk_score",
                           "is_flagged", "country_code", "created_at")
 
 
 def scan_time_range_job(spark: SparkSession, root: str, start="2026-02-10 00:00:00",
                         end="2026-03-05 00:00:00") -> DataFrame:
-    """Lay out the history by month, expose the tables to SQL, and scan a time range."""
+    """Lay out current transactions by month, open the tables to SQL, and scan a time range."""
     use_utc(spark)
-    register_views({f"source_{t}": df for t, df in read_sources(spark, root).items()})
-    history = normalize.normalize_transactions(read_source(spark, root, "transactions"))
-    path = fresh_dir(spark, "history")
-    write_partitioned(history, path, "created_at", HISTORY_ORDER)
+    sources = read_sources(spark, root)
+    register_views(sources | {
+        "users": versions.current_users(sources["users"]),
+        "wallets": versions.current_wallets(sources["wallets"]),
+        "merchants": normalize.normalize_merchants(sources["merchants"]),
+        "alerts": normalize.normalize_alerts(sources["alerts"])})
+    path = fresh_dir(spark, "transactions")
+    write_partitioned(versions.current_transactions(sources["transactions"]), path, "created_at", HISTORY_ORDER)
     return scan_time_range(spark, path, start, end)
 
 
@@ -182,7 +188,9 @@ def compact_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str)
             write_table(df.repartitionByRange(*ALERT_ORDER).sortWithinPartitions(*ALERT_ORDER), path)
         else:
             key = SPECS[name].key[0]
-            latest = versions.latest_version(df, key, "updated_at")
+            # versions of one millisecond are told apart by their uncut time, if it is there
+            uncut = SOURCE_VERSION if SOURCE_VERSION in df.columns else "updated_at"
+            latest = versions.latest_version(df, key, uncut).select(*SPECS[name].analytics_columns)
             write_table(latest.repartitionByRange(key).sortWithinPartitions(key), path)
         after = read_table(spark, path).count()
         result.append((name, before, after))
@@ -207,11 +215,10 @@ FROM history GROUP BY 1
 """
 
 SCAN_TIME_RANGE_SQL = f"""
-WITH {_history_sql()}
+WITH {CURRENT_TRANSACTIONS_SQL}
 SELECT transaction_id, user_id, usd_amount, risk_score, is_flagged, country_code, created_at
-FROM history
+FROM tx
 WHERE created_at >= TIMESTAMPTZ '2026-02-10 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-03-05 00:00:00+00'
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC) = 1
 """
 
 EXPORT_SNAPSHOT_SQL = """

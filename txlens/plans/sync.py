@@ -25,13 +25,14 @@ Merchants and alerts have no change time and are replaced in full.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.functions.columns import cut_ms
 from txlens.operators import normalize
+from txlens.operators.normalize import SOURCE_VERSION
 from txlens.schemas import SPECS, SYNCED, VERSIONED
 from txlens.session import shared_dir
 from txlens.sources.extract import after_cursor, next_page_keys
@@ -52,8 +53,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("rows_written", T.LongType()),
 ])
 
-# Hidden column of a written batch: each row's version time at full precision.
-SOURCE_VERSION = "_source_version"
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -86,12 +85,24 @@ def commit(spark: SparkSession, store: str, table: str, batch_id: int, cursor_ts
 
 def analytics_table(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
     """Committed rows of an analytics table: all batches of a versioned table,
-    the latest batch of a snapshot table."""
+    the latest batch of a snapshot table. Where batches hold several versions
+    of a transaction in one millisecond, the later one is read."""
+    df = written_versions(spark, root, store, table)
+    if table == "transactions":
+        df = normalize.later_in_millisecond(df)
+    return df.select(*SPECS[table].analytics_columns)
+
+
+def written_versions(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
+    """All committed rows as written; those of versioned tables with ``SOURCE_VERSION``."""
     spec = SPECS[table]
     last = last_commit(spark, store, table)
-    cols = spec.analytics_columns
+    cols = spec.analytics_columns + ([SOURCE_VERSION] if table in VERSIONED else [])
     if last is None:
-        return spark.createDataFrame([], _analytics_schema(table)).select(*cols)
+        schema = _analytics_schema(table)
+        if table in VERSIONED:
+            schema = schema.add(SOURCE_VERSION, T.TimestampType())
+        return spark.createDataFrame([], schema).select(*cols)
     df = spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}/batch=*")
     if table in VERSIONED:
         df = df.filter(F.col("batch") <= F.lit(int(last["batch_id"])))
@@ -138,22 +149,19 @@ def sync_table(spark: SparkSession, source: DataFrame, root: str, store: str, ta
         behind = source.filter((F.col(ts) >= since) & ~(
             (F.col(ts) > F.lit(cursor[0]).cast("timestamp")) |
             ((F.col(ts) == F.lit(cursor[0]).cast("timestamp")) & (F.col(key) > F.lit(cursor[1])))))
-        written = (analytics_table(spark, root, store, table)
-                   .filter(F.col(ts) >= since).select(key, F.col(ts).alias("_ms")))
-        late = (behind.withColumn("_ms", cut_ms(ts))
-                      .join(written, [key, "_ms"], "left_anti").drop("_ms"))
+        written = written_versions(spark, root, store, table).filter(F.col(SOURCE_VERSION) >= since)
+        late = normalize.unwritten(behind.withColumn(SOURCE_VERSION, F.col(ts)), written, table)
+        late = late.drop(SOURCE_VERSION)
         candidates = candidates.unionByName(late)
     if page_size is not None:
         keys = next_page_keys(candidates, ts, key, page_size)
-        candidates = (candidates.join(F.broadcast(keys), [ts, key], "left_semi")
+        candidates = (candidates.join(keys, [ts, key], "left_semi")
                                 .select(*source.columns))
     # The batch carries each row's full-precision version time, and the new
     # cursor is observed on exactly the rows the write consumes (metrics of
     # successful tasks only, so a retried task is not counted twice).
     seen = Observation(f"{table}-batch-{batch_id}")
-    rows = normalize.normalize_rows(
-        normalize.distinct_versions(candidates, table).withColumn(SOURCE_VERSION, F.col(ts)),
-        table, keep=(SOURCE_VERSION,))
+    rows = normalize.versioned_rows(candidates, table)
     rows = rows.observe(seen, F.max(F.struct(SOURCE_VERSION, key)).alias("m"),
                         F.count(F.lit(1)).alias("n"))
     append_batch(rows, root, table, batch_id, spec.analytics_columns + [SOURCE_VERSION])
@@ -187,14 +195,13 @@ def sync_cycle(spark: SparkSession, sources: dict[str, DataFrame], root: str, st
 
 
 def sync_until_current(spark: SparkSession, sources: dict[str, DataFrame], root: str,
-                       store: str, page_size: int | None = None, max_cycles: int = 10_000) -> int:
+                       store: str, page_size: int | None = None) -> int:
     """Repeat cycles until no versioned table has anything new; returns the cycle count."""
-    for i in range(1, max_cycles + 1):
+    for i in count(1):
         summary = sync_cycle(spark, sources, root, store, page_size)
         new = [r for r in summary.collect() if r.table_name in VERSIONED and r.rows_written > 0]
         if not new:
             return i
-    return max_cycles
 
 
 def sync_folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -232,9 +239,9 @@ ORDER BY updated_at, transaction_id LIMIT 1000
 
 SYNC_CYCLE_SQL = """
 SELECT table_name, rows_written, cursor_ts FROM (
-  SELECT 'users' AS table_name, count(DISTINCT (user_id, date_trunc('millisecond', updated_at)))::BIGINT AS rows_written,
+  SELECT 'users' AS table_name, count(DISTINCT (user_id, updated_at))::BIGINT AS rows_written,
          max(updated_at) AS cursor_ts, 1 AS o FROM users
-  UNION ALL SELECT 'wallets', count(DISTINCT (wallet_id, date_trunc('millisecond', updated_at))), max(updated_at), 2 FROM wallets
+  UNION ALL SELECT 'wallets', count(DISTINCT (wallet_id, updated_at)), max(updated_at), 2 FROM wallets
   UNION ALL SELECT 'merchants', count(*), NULL, 3 FROM merchants
   UNION ALL SELECT 'transactions', count(DISTINCT (transaction_id, date_trunc('millisecond', updated_at))), max(updated_at), 4 FROM transactions
   UNION ALL SELECT 'alerts', count(*), NULL, 5 FROM alerts

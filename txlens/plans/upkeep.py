@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txlens.operators import changes, reports, versions
 from txlens.plans.storage import compact_tables, publish
-from txlens.plans.sync import analytics_table, sync_cycle, sync_folders
+from txlens.plans.sync import analytics_table, sync_cycle, sync_folders, written_versions
 from txlens.schemas import SYNCED
 from txlens.session import fresh_dir, use_utc
 from txlens.sources.sinks import read_table, write_table
@@ -46,8 +46,8 @@ def compact_tables_job(spark: SparkSession, root: str) -> DataFrame:
     sources = read_sources(spark, root, SYNCED)
     analytics, store = sync_folders(spark, "compact")
     sync_cycle(spark, sources, analytics, store).collect()
-    tables = {t: analytics_table(spark, analytics, store, t)
-              for t in ("alerts", "transactions", "users", "wallets")}
+    tables = {t: (written_versions if t in ("users", "wallets") else analytics_table)(
+                  spark, analytics, store, t) for t in ("alerts", "transactions", "users", "wallets")}
     out = f"{analytics}-compacted"
     summary = compact_tables(spark, tables, out)
     rows = summary.collect()
@@ -103,9 +103,9 @@ WITH s AS (
   UNION ALL SELECT 'transactions', count(DISTINCT transaction_id),
          count(DISTINCT (transaction_id, date_trunc('millisecond', updated_at))) FROM transactions
   UNION ALL SELECT 'users', count(DISTINCT user_id),
-         count(DISTINCT (user_id, date_trunc('millisecond', updated_at))) FROM users
+         count(DISTINCT (user_id, updated_at)) FROM users
   UNION ALL SELECT 'wallets', count(DISTINCT wallet_id),
-         count(DISTINCT (wallet_id, date_trunc('millisecond', updated_at))) FROM wallets
+         count(DISTINCT (wallet_id, updated_at)) FROM wallets
 )
 SELECT table_name, source_rows::BIGINT AS source_rows, target_rows::BIGINT AS target_rows,
        (target_rows - source_rows)::BIGINT AS difference
@@ -118,9 +118,9 @@ SELECT * FROM (
   UNION ALL SELECT 'transactions',
          count(DISTINCT (transaction_id, date_trunc('millisecond', updated_at))),
          count(DISTINCT (transaction_id, date_trunc('millisecond', updated_at))) FROM transactions
-  UNION ALL SELECT 'users', count(DISTINCT (user_id, date_trunc('millisecond', updated_at))),
+  UNION ALL SELECT 'users', count(DISTINCT (user_id, updated_at)),
          count(DISTINCT user_id) FROM users
-  UNION ALL SELECT 'wallets', count(DISTINCT (wallet_id, date_trunc('millisecond', updated_at))),
+  UNION ALL SELECT 'wallets', count(DISTINCT (wallet_id, updated_at)),
          count(DISTINCT wallet_id) FROM wallets
 )
 """

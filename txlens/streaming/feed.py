@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from txlens.schemas import SPECS
 
 
-def transactions_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """The transactions feed under ``folder`` as a streaming DataFrame."""
-    return (spark.readStream.schema(SPECS["transactions"].schema)
-                 .option("maxFilesPerTrigger", files_per_trigger)
-                 .parquet(folder))
+def transactions_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The transactions feed under ``folder`` as a streaming DataFrame.
+
+    Every micro-batch takes all new files unless ``files_per_trigger`` limits them.
+    """
+    reader = spark.readStream.schema(SPECS["transactions"].schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
 
 
 def run_stream(stream: DataFrame, process_batch, checkpoint: str, interval: str | None = "60 seconds",

@@ -39,22 +39,19 @@ def continuous_sync(spark: SparkSession, stream: DataFrame, history: str, checkp
     """Keep the analytics transaction history current from the feed.
 
     Each micro-batch is normalized to distinct versions, versions already in
-    the history (same transaction and millisecond version) are dropped, and
-    the rest are written as the batch's own folder. Only history rows within
+    the history are dropped, and the rest are written as the batch's own folder. Only history rows within
     the batch's version-time range are compared, which Parquet statistics
     narrow to few row groups.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
-        rows = normalize.normalize_transactions(batch)
+        rows = normalize.versioned_rows(batch, "transactions")
         bounds = rows.agg(F.min("updated_at").alias("lo"), F.max("updated_at").alias("hi")).first()
         if bounds["lo"] is None:
             return
         prior = _written_before(spark, history, epoch_id)
         if prior is not None:
-            seen = (prior.filter((F.col("updated_at") >= F.lit(bounds["lo"]))
-                                 & (F.col("updated_at") <= F.lit(bounds["hi"])))
-                         .select("transaction_id", "updated_at"))
-            rows = rows.join(seen, ["transaction_id", "updated_at"], "left_anti")
+            seen = prior.filter(F.col("updated_at").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+            rows = normalize.unwritten(rows, seen, "transactions")
         (rows.sortWithinPartitions("updated_at").write.mode("overwrite")
              .options(**PARQUET_OPTIONS).parquet(_epoch_folder(history, epoch_id)))
 
@@ -62,8 +59,9 @@ def continuous_sync(spark: SparkSession, stream: DataFrame, history: str, checkp
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """The history; of a transaction's versions in one millisecond, the later one."""
     from txlens.schemas import SPECS
-    return spark.read.parquet(history).select(*SPECS["transactions"].analytics_columns)
+    return normalize.later_in_millisecond(spark.read.parquet(history)).select(*SPECS["transactions"].analytics_columns)
 
 
 def maintain_rollups(spark: SparkSession, stream: DataFrame, state: str, hourly: str,
