@@ -1,37 +1,40 @@
-"""Reports on a small hand-made dataset with expected values worked out by hand.
-
-The 15 transactions below are made up for the test: five users, one shared
-timestamp, no country, and ids 11-15 flagged.
-"""
+"""Reports on a few transactions made up for the test, with expected values worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
+from txlens.functions.columns import rounded_mean
 from txlens.operators import detect, features, joins, normalize, reports, rollups, versions
 from txlens.schemas import SPECS
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
-# (transaction id, user id, USD amount, risk score)
+# (transaction id, user id, USD amount, risk score, country, flagged): a score at the
+# threshold, a tie, a missing user and country, and means that end in half a cent.
 ROWS = [
-    (1, 1, "5000", "15.5"), (3, 1, "6000", "18.2"), (8, 1, "10000", "17.3"), (12, 1, "500000", "92.3"),
-    (2, 2, "500", "20.0"), (7, 2, "1000", "19.5"), (11, 2, "5000", "85.5"),
-    (4, 3, "2500", "22.5"), (9, 3, "5000", "21.0"), (14, 3, "250000", "88.2"),
-    (5, 4, "15000", "16.8"), (10, 4, "9000", "14.5"), (15, 4, "300000", "95.7"),
-    (6, 5, "4000", "25.0"), (13, 5, "20000", "78.9"),
+    (1, 31, "10.00", "70.00", "DE", False),
+    (2, 31, "10.00", "70.01", "DE", True),
+    (3, 31, "40.00", "10.00", "FR", False),
+    (4, 32, "0.00", "90.00", "FR", True),
+    (5, 32, "0.00", "90.00", None, False),
+    (6, 32, "0.00", "0.00", "FR", False),
+    (7, 32, "0.10", "0.10", "FR", False),
+    (8, None, "5.00", "30.00", "DE", False),
 ]
 
 
 def _tx_rows(rows, **over):
     names = SPECS["transactions"].columns
     out = []
-    for tid, uid, usd, risk in rows:
+    for tid, uid, usd, risk, *rest in rows:
+        country, flagged = rest or (None, False)
         r = dict.fromkeys(names)
         r.update(transaction_id=tid, transaction_hash=f"h{tid}", user_id=uid,
                  amount=Decimal("1"), currency="BTC", usd_amount=Decimal(usd),
-                 transaction_type="trade", risk_score=Decimal(risk), is_flagged=tid >= 11,
+                 transaction_type="trade", risk_score=Decimal(risk), is_flagged=flagged,
+                 country_code=country,
                  created_at=T0, updated_at=T0)
         r.update(over)
         out.append(tuple(r[n] for n in names))
@@ -44,9 +47,9 @@ def tx(spark):
     return versions.current_transactions(df).cache()
 
 
-def test_high_risk_order(tx):
+def test_high_risk_is_strict_and_ties_go_to_the_lower_id(tx):
     got = [r.transaction_id for r in reports.high_risk_transactions(tx).collect()]
-    assert got == [15, 12, 14, 11, 13]
+    assert got == [4, 5, 2]
 
 
 def test_large_and_velocity_empty(tx):
@@ -55,25 +58,33 @@ def test_large_and_velocity_empty(tx):
 
 
 def test_country_stats(tx):
+    D = Decimal
     got = [tuple(r) for r in reports.country_stats(tx).collect()]
-    assert got == [("XX", 15, Decimal("1133000.00"), Decimal("42.06"), 5)]
+    assert got == [("FR", 4, D("40.10"), D("25.03"), 1), ("DE", 3, D("25.00"), D("56.67"), 1),
+                   ("XX", 1, D("0.00"), D("90.00"), 0)]
 
 
 def test_overall_summary(tx):
     got = tuple(reports.overall_summary(tx).first())
-    assert got == (15, 5, Decimal("1133000.00"), Decimal("75533.33"), 5, Decimal("42.06"))
+    assert got == (8, 3, Decimal("65.10"), Decimal("8.14"), 2, Decimal("45.01"))
 
 
 def test_user_stats_with_half_up_rounding(tx):
-    got = {r.user_id: tuple(r)[1:] for r in reports.user_stats(tx).collect()}
     D = Decimal
-    assert got == {
-        1: (4, D("130250.00"), 213483.46, D("500000.00"), 1, D("35.83")),
-        2: (3, D("2166.67"), 2013.84, D("5000.00"), 1, D("41.67")),
-        3: (3, D("85833.33"), 116087.85, D("250000.00"), 1, D("43.90")),
-        4: (3, D("108000.00"), 135786.60, D("300000.00"), 1, D("42.33")),
-        5: (2, D("12000.00"), 8000.00, D("20000.00"), 1, D("51.95")),
-    }
+    assert [tuple(r) for r in reports.user_stats(tx).collect()] == [
+        (32, 4, D("0.03"), 0.04, D("0.10"), 1, D("45.03")),
+        (31, 3, D("20.00"), 14.14, D("40.00"), 1, D("50.00")),
+        (0, 1, D("5.00"), 0.0, D("5.00"), 0, D("30.00")),
+    ]
+
+
+def test_means_are_rounded_once(spark):
+    # 9,999 of 20,000 scores are 0.01: the mean lies just below half a cent
+    rows = spark.range(20_000).selectExpr(
+        "0L AS user_id", "CAST(IF(id < 9999, 0.01, 0) AS DECIMAL(5,2)) AS risk",
+        "CAST(IF(id < 10000, -0.01, 0) AS DECIMAL(18,2)) AS usd")
+    got = rows.agg(rounded_mean("risk", 10), rounded_mean("usd", 22)).first()
+    assert tuple(got) == (Decimal("0.00"), Decimal("-0.01"))
 
 
 def test_empty_summary(spark):

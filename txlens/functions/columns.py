@@ -46,9 +46,16 @@ def round_money(c: str | Column, scale: int = 2, precision: int = 10) -> Column:
     return F.round(col(c), scale).cast(T.DecimalType(precision, scale))
 
 
-def exact_mean(c: str | Column) -> Column:
-    """Mean of a decimal column, exact (Spark keeps four extra decimal places)."""
-    return F.avg(col(c))
+def rounded_mean(c: str | Column, precision: int) -> Column:
+    """Mean of money or scores with two places, rounded half up once, away from zero.
+
+    Whole cents are summed and divided as integers; ``avg`` would round to six
+    places first, which can lift a mean just below half a cent over it.
+    """
+    cents = (F.sum(col(c)) * 100).cast(T.DecimalType(36, 0))
+    count = F.count(col(c)).cast(T.DecimalType(20, 0))
+    whole = F.call_function("div", F.abs(cents) * 2 + count, F.nullif(count * 2, F.lit(0)))
+    return (F.signum(cents).cast("int") * whole * F.lit(Decimal("0.01"))).cast(T.DecimalType(precision, 2))
 
 
 def country(c: str | Column) -> Column:
@@ -80,11 +87,6 @@ def epoch_ms(c: str | Column) -> Column:
     return F.unix_millis(col(c))
 
 
-def ts_lit(value) -> Column:
-    """A timestamp literal from a string or datetime, read in the session zone."""
-    return F.lit(value).cast("timestamp")
-
-
 def is_multiple_of(c: str | Column, unit) -> Column:
     """True when a positive decimal is an exact multiple of ``unit``, cents included."""
     c = col(c)

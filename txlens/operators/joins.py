@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.functions.columns import round_money
+from txlens.functions.columns import rounded_mean
 from txlens.functions.skew import dealt
 
 DEC28 = T.DecimalType(28, 2)
@@ -44,7 +44,7 @@ def kyc_exposure(tx: DataFrame, users: DataFrame, wallets: DataFrame) -> DataFra
             .agg(F.count(F.lit(1)).alias("tx_count"),
                  F.sum("usd_amount").cast(DEC28).alias("total_volume"),
                  F.sum("is_flagged").cast("bigint").alias("flagged_count"),
-                 round_money(F.avg("risk_score"), 2, 10).alias("avg_risk")))
+                 rounded_mean("risk_score", 10).alias("avg_risk")))
 
 
 def groups_per_transaction(pairs: DataFrame, *groups: str) -> DataFrame:

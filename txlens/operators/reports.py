@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.functions.columns import round_money
+from txlens.functions.columns import rounded_mean
 
 DEC28 = T.DecimalType(28, 2)
 
@@ -47,11 +47,11 @@ def user_stats(tx: DataFrame, limit: int | None = 10) -> DataFrame:
     """
     agg = tx.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_tx"),
-        round_money(F.avg("usd_amount"), 2, 22).alias("avg_amount"),
+        rounded_mean("usd_amount", 22).alias("avg_amount"),
         F.round(F.stddev_pop("usd_amount"), 2).alias("std_amount"),
         F.max("usd_amount").alias("max_amount"),
         F.sum("is_flagged").cast("bigint").alias("flagged_count"),
-        round_money(F.avg("risk_score"), 2, 10).alias("avg_risk_score"),
+        rounded_mean("risk_score", 10).alias("avg_risk_score"),
     )
     return _top(agg, [F.col("total_tx").desc(), F.col("user_id")], limit)
 
@@ -61,7 +61,7 @@ def country_stats(tx: DataFrame, limit: int | None = 10) -> DataFrame:
     agg = tx.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum("usd_amount").cast(DEC28).alias("total_volume"),
-        round_money(F.avg("risk_score"), 2, 10).alias("avg_risk"),
+        rounded_mean("risk_score", 10).alias("avg_risk"),
         F.sum("is_flagged").cast("bigint").alias("flagged_count"),
     )
     return _top(agg, [F.col("total_volume").desc(), F.col("country_code")], limit)
@@ -76,9 +76,9 @@ def overall_summary(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_tx"),
         F.count_distinct("user_id").alias("unique_users"),
         F.coalesce(F.sum("usd_amount"), F.lit(0)).cast(DEC28).alias("total_volume"),
-        round_money(F.avg("usd_amount"), 2, 22).alias("avg_amount"),
+        rounded_mean("usd_amount", 22).alias("avg_amount"),
         F.coalesce(F.sum("is_flagged"), F.lit(0)).cast("bigint").alias("flagged_tx"),
-        round_money(F.avg("risk_score"), 2, 10).alias("avg_risk"),
+        rounded_mean("risk_score", 10).alias("avg_risk"),
     )
 
 

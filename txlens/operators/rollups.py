@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txlens.functions.columns import round_money
+from txlens.functions.columns import rounded_mean
 
 DEC28 = T.DecimalType(28, 2)
 
@@ -22,7 +22,7 @@ def hourly_metrics(tx: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("total_transactions"),
                    F.sum("usd_amount").cast(DEC28).alias("total_volume_usd"),
                    F.sum("is_flagged").cast("bigint").alias("flagged_transactions"),
-                   round_money(F.avg("risk_score"), 2, 10).alias("avg_risk_score")))
+                   rounded_mean("risk_score", 10).alias("avg_risk_score")))
 
 
 def user_daily_stats(tx: DataFrame) -> DataFrame:
