@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("users", "wallets", "merchants", "transactions", "alerts",
-          "merchant_transactions", "audit_log")
+          "merchant_transactions", "transaction_devices", "audit_log")
 
 
 def data_dir(name: str) -> str:

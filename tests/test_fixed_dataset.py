@@ -307,3 +307,35 @@ def test_groups_per_transaction_collapses_a_hot_transaction(spark):
     got = sorted(joins.groups_per_transaction(pairs, "risk_level").collect(),
                  key=lambda r: (r.transaction_id, r.risk_level or ""))
     assert [tuple(r) for r in got] == [(1, "high"), (1, "low"), (2, "low"), (3, None)]
+
+
+def test_review_workload_reads_the_latest_version(spark):
+    d = dt.datetime
+    # (id, reviewer, flagged, created, reviewed, updated); made up for the test
+    rows = [(1, 7, True, d(2026, 3, 1), d(2026, 3, 2), d(2026, 3, 2)),
+            (2, 7, None, d(2026, 3, 2), d(2026, 3, 1, 12), d(2026, 3, 2)),   # reviewed before creation
+            (3, 7, True, None, d(2026, 3, 2), d(2026, 3, 2)),
+            (3, 8, False, None, d(2026, 3, 3), d(2026, 3, 3)),               # reviewer replaced
+            (4, None, True, d(2026, 3, 1), None, d(2026, 3, 1))]
+    df = spark.createDataFrame(rows, "transaction_id long, reviewed_by long, is_flagged boolean, "
+                                     "created_at timestamp, reviewed_at timestamp, updated_at timestamp")
+    got = reports.review_workload(versions.latest_version(df, "transaction_id", "updated_at")).collect()
+    assert sorted(map(tuple, got)) == [(7, 2, 0.5, 6.0), (8, 1, 0.0, None)]
+
+
+def test_kyc_at_transaction_takes_the_version_in_force(spark):
+    change = dt.datetime(2026, 3, 1, 12, 0, 0, 500)
+    names = SPECS["users"].columns
+    history = []
+    for level, since in (("basic", T0 - dt.timedelta(days=1)), ("advanced", change)):
+        r = dict.fromkeys(names)
+        r.update(user_id=1, username="u", email="e", kyc_level=level, is_verified=True, updated_at=since)
+        history.append(tuple(r[n] for n in names))
+    users = spark.createDataFrame(history, SPECS["users"].schema)
+    rows = []
+    for tid, uid, made in ((1, 1, change - dt.timedelta(microseconds=1)), (2, 1, change),
+                           (3, 1, T0 - dt.timedelta(days=2)), (4, None, T0), (5, 1, None)):
+        rows += _tx_rows([(tid, uid, "1", "1")], created_at=made)
+    tx = spark.createDataFrame(rows, SPECS["transactions"].schema)
+    got = {r.transaction_id: r.kyc_level for r in joins.kyc_at_transaction(tx, users).collect()}
+    assert got == {1: "basic", 2: "advanced", 3: None, 4: None, 5: None}

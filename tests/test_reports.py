@@ -18,6 +18,9 @@ CASES = [
     (reporting.alert_resolution_report, reporting.ALERT_RESOLUTION_SQL, False),
     (reporting.wallet_holdings_report, reporting.WALLET_HOLDINGS_SQL, False),
     (reporting.flag_reason_trend_report, reporting.FLAG_REASON_TREND_SQL, False),
+    (reporting.review_workload_report, reporting.REVIEW_WORKLOAD_SQL, False),
+    (reporting.shared_devices_report, reporting.SHARED_DEVICES_SQL, False),
+    (reporting.kyc_at_transaction_report, reporting.KYC_AT_TRANSACTION_SQL, False),
 ]
 
 

@@ -2,21 +2,20 @@
 
 Dimensions are always read at their latest version first, or old versions
 would multiply the fact rows. Facts join dimensions with left joins so that
-the missing user 0 and dangling ids survive. The merchants catalogue does
-not grow with activity, so it is broadcast once a bounded count proves it
-small, and joined by the planner otherwise; the user and wallet dimensions
-grow with the data and are left to the planner, which broadcasts them only
-when their measured size is small.
+the missing user 0 and dangling ids survive. No side is broadcast by a hint:
+the planner does so when a side's measured size is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.functions.columns import rounded_mean
 from txlens.functions.skew import dealt
+from txlens.operators import versions
+from txlens.operators.normalize import distinct_versions, normalize_rows
 
 DEC28 = T.DecimalType(28, 2)
 
@@ -117,3 +116,44 @@ def alert_details(alerts: DataFrame, tx: DataFrame, users: DataFrame) -> DataFra
                   .join(dealt(u), "user_id", "left")
                   .select("alert_id", "alert_type", "severity", "status", "transaction_id",
                           "usd_amount", "risk_score", "kyc_level"))
+
+
+def shared_devices(tx: DataFrame, devices: DataFrame) -> DataFrame:
+    """Devices behind transactions of at least two known users, as a fraud-ring signal.
+
+    ``devices`` has a row for each time that a ``device_key`` was recognised behind a
+    transaction; repeats count once. Per device: users but for the missing user 0,
+    transactions and flagged transactions.
+    """
+    links = (devices.select("device_key", "transaction_id")
+                    .filter("device_key IS NOT NULL AND transaction_id IS NOT NULL").distinct())
+    known = F.when(F.col("user_id") != 0, F.col("user_id"))
+    # one row per device and user first, so that a device with most rows is combined before the shuffle
+    return (links.join(tx.select("transaction_id", "user_id", "is_flagged"), "transaction_id")
+                 .groupBy("device_key", known.alias("user_id"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("is_flagged").alias("flagged"))
+                 .groupBy("device_key")
+                 .agg(F.count("user_id").alias("user_count"), F.sum("n").alias("tx_count"),
+                      F.sum("flagged").cast("bigint").alias("flagged_count"))
+                 .filter("user_count >= 2"))
+
+
+def kyc_at_transaction(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """The KYC level and verification each user had when a transaction was made.
+
+    Takes all source versions of both tables. Each user version is in force until the
+    next one, so a transaction meets one version at most; without any, the user's columns
+    are NULL. Times are compared in microseconds, so later versions never change a row.
+    """
+    latest = versions.latest_version(transactions, "transaction_id", "updated_at")
+    tx = normalize_rows(latest.withColumn("_made", F.col("created_at")), "transactions", keep=("_made",))
+    until = F.lead("updated_at").over(Window.partitionBy("user_id").orderBy("updated_at"))
+    history = (distinct_versions(users, "users")
+               .withColumn("_from", F.col("updated_at")).withColumn("_until", until))
+    history = normalize_rows(history, "users", keep=("_from", "_until")).select(
+        F.col("user_id").alias("_user"), "kyc_level", "is_verified", F.col("updated_at").alias("kyc_since"),
+        "_from", "_until")
+    in_force = ((F.col("user_id") == F.col("_user")) & (F.col("_made") >= F.col("_from"))
+                & (F.col("_until").isNull() | (F.col("_made") < F.col("_until"))))
+    return tx.join(dealt(history), in_force, "left").select(
+        "transaction_id", "user_id", "usd_amount", "kyc_level", "is_verified", "kyc_since")

@@ -255,3 +255,19 @@ def flag_reason_trend(tx: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("flagged_count"),
                         F.sum("usd_amount").cast(DEC28).alias("flagged_volume"),
                         F.avg(F.col("risk_score").cast("double")).alias("avg_risk")))
+
+
+def review_workload(latest: DataFrame) -> DataFrame:
+    """Reviewed transactions per reviewer, to balance the analysts' work.
+
+    ``latest`` holds each transaction's latest source version, since the analytics
+    view leaves out who reviewed it and when. Per reviewer: reviewed transactions, the
+    share flagged (an unknown flag counts as no) and the mean hours from creation to
+    review over those with both times; a review dated before creation counts negative.
+    """
+    hours = (F.unix_micros("reviewed_at") - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
+    return (latest.filter(F.col("reviewed_by").isNotNull())
+                  .groupBy("reviewed_by")
+                  .agg(F.count(F.lit(1)).alias("reviewed_count"),
+                       F.avg(F.coalesce(F.col("is_flagged"), F.lit(False)).cast("double")).alias("flagged_share"),
+                       F.avg(hours).alias("avg_hours_to_review")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.operators import reports, versions
+from txlens.operators import joins, reports, versions
 from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL, CURRENT_WALLETS_SQL, half_up_mean_sql
 from txlens.session import use_utc
 from txlens.sources.tables import read_source
@@ -265,3 +265,55 @@ SELECT severity,
        count(*) AS alert_count, min(created_at) AS oldest_created_at
 FROM a GROUP BY 1, 2
 """
+
+
+def review_workload_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewed transactions, flagged share and hours to review per reviewer."""
+    use_utc(spark)
+    return reports.review_workload(versions.latest_version(
+        read_source(spark, root, "transactions"), "transaction_id", "updated_at"))
+
+
+REVIEW_WORKLOAD_SQL = """
+WITH latest AS (
+  SELECT * FROM transactions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC) = 1)
+SELECT reviewed_by, count(*) AS reviewed_count,
+       avg(CASE WHEN is_flagged THEN 1.0::DOUBLE ELSE 0 END) AS flagged_share,
+       avg((epoch_us(reviewed_at) - epoch_us(created_at)) / 3600000000.0::DOUBLE) AS avg_hours_to_review
+FROM latest WHERE reviewed_by IS NOT NULL GROUP BY 1
+"""
+
+
+def shared_devices_report(spark: SparkSession, root: str) -> DataFrame:
+    """Devices used by several users, with their transactions and flags."""
+    return joins.shared_devices(current_tx(spark, root), read_source(spark, root, "transaction_devices"))
+
+
+SHARED_DEVICES_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_SQL},
+links AS (SELECT DISTINCT device_key, transaction_id FROM transaction_devices WHERE device_key IS NOT NULL)
+SELECT device_key, count(DISTINCT nullif(user_id, 0)) AS user_count, count(*) AS tx_count,
+       sum(is_flagged)::BIGINT AS flagged_count
+FROM links JOIN tx USING (transaction_id) GROUP BY 1 HAVING user_count >= 2
+"""
+
+
+def kyc_at_transaction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each current transaction with its user's KYC standing at the time."""
+    use_utc(spark)
+    return joins.kyc_at_transaction(read_source(spark, root, "transactions"), read_source(spark, root, "users"))
+
+
+KYC_AT_TRANSACTION_SQL = f"""
+WITH {CURRENT_TRANSACTIONS_SQL},
+made AS (
+  SELECT transaction_id, created_at AS made FROM transactions
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY updated_at DESC) = 1),
+t AS (SELECT tx.transaction_id, user_id, usd_amount, made FROM tx JOIN made USING (transaction_id)),
+v AS (SELECT DISTINCT user_id, updated_at, coalesce(nullif(kyc_level, ''), 'basic') AS kyc_level,
+             CASE WHEN is_verified THEN 1 ELSE 0 END AS is_verified FROM users)
+SELECT transaction_id, t.user_id, usd_amount, v.kyc_level, v.is_verified,
+       date_trunc('millisecond', v.updated_at) AS kyc_since
+FROM t ASOF LEFT JOIN v ON t.user_id = v.user_id AND t.made >= v.updated_at
+"""

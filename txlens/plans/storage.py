@@ -132,9 +132,10 @@ def export_snapshot(spark: SparkSession, tables: dict[str, DataFrame], dest: str
 
 
 def export_snapshot_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00") -> DataFrame:
-    """A dated copy of all seven source tables in a new destination folder."""
+    """A dated copy of the business tables and the audit log in a new destination folder."""
     use_utc(spark)
-    return export_snapshot(spark, read_sources(spark, root), fresh_dir(spark, "snapshots"), as_of)
+    tables = (*SYNCED, "merchant_transactions", "audit_log")
+    return export_snapshot(spark, read_sources(spark, root, tables), fresh_dir(spark, "snapshots"), as_of)
 
 
 # --- retention -------------------------------------------------------------------------------

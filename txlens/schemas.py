@@ -154,6 +154,13 @@ MERCHANT_TRANSACTIONS = TableSpec(
     insert_defaults={"created_at": NOW},
 )
 
+TRANSACTION_DEVICES = TableSpec(
+    name="transaction_devices",
+    schema=_struct(("id", LONG), ("transaction_id", LONG), ("device_key", LONG), ("created_at", TS)),
+    key=("id",),
+    version=None,
+)
+
 AUDIT_LOG = TableSpec(
     name="audit_log",
     schema=_struct(
@@ -167,7 +174,8 @@ AUDIT_LOG = TableSpec(
 )
 
 SPECS: dict[str, TableSpec] = {s.name: s for s in (
-    USERS, WALLETS, MERCHANTS, TRANSACTIONS, ALERTS, MERCHANT_TRANSACTIONS, AUDIT_LOG)}
+    USERS, WALLETS, MERCHANTS, TRANSACTIONS, ALERTS, MERCHANT_TRANSACTIONS, TRANSACTION_DEVICES,
+    AUDIT_LOG)}
 
 # Tables the sync copies to the analytics side, in the order a cycle visits them.
 SYNCED = ("users", "wallets", "merchants", "transactions", "alerts")
