@@ -3,7 +3,7 @@
 import random
 
 from txlens.llm.languages import identify_languages, learn_languages
-from txlens.llm.licenses import NOTICES, longest_increasing, scan_licenses
+from txlens.llm.licenses import NOTICES, known_notices, longest_increasing, scan_licenses
 from txlens.llm.quality import fit_rules, score_quality
 
 WORDS = {"en": "the cat and dog with house under this water from".split(),
@@ -51,3 +51,23 @@ def test_notices_are_found_where_they_stand(spark):
     out = scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.license) for r in out] == [(1, name)]
     assert out[0].coverage == 1.0 and out[0].first_char == 17
+
+
+def test_full_texts_headers_and_likenesses_of_licenses(spark):
+    texts = {name: text for name, text in known_notices()}  # the last of each is its longest
+    cases = [
+        ("Copyright (c) A. Author\n\n" + texts["MIT"].replace("AUTHORS OR", "WRITERS OR"), ["MIT"]),
+        (texts["ISC"] + "\nmore text\n" + texts["GPL-2.0-only"], ["ISC", "GPL-2.0-only"]),
+        (texts["CC0-1.0"], ["CC0-1.0"]),
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+         "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+         "or (at your option) any later version.", ["GPL-2.0-or-later"]),
+        ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0-only"]),
+        ("Released under the BSD License", ["LicenseRef-BSD"]),
+        ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        ("Licensed under CC BY 2.5", []),
+    ]
+    cases = [(text.replace("{", "").replace("}", ""), found) for text, found in cases]
+    rows = scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)],
+                                               "doc_id long, text string")).orderBy("doc_id", "first_char").collect()
+    assert [[r.license for r in rows if r.doc_id == i] for i in range(len(cases))] == [found for _, found in cases]

@@ -4,6 +4,9 @@ Words that occur once in a text and once in a notice are anchors. The longest
 run of anchors in the same order on both sides is kept, and the gaps between
 them are aligned in the same way, where words may be unique again. The share of
 a notice's words that align is its coverage.
+
+Many licenses differ in a few words only. Notices mark such words by braces; a
+marked phrase must stand unbroken in the text, whatever the coverage.
 """
 
 from __future__ import annotations
@@ -12,28 +15,59 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib import resources
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from txlens.llm.tables import by_size
 
-#: Notices as authors put them into files and pages, by SPDX identifier.
+#: Notices of one line as authors put them into files and pages, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0-only": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": "Licensed under the {Apache License}, Version {2.0}",
+    "AGPL-3.0-only": "This work is licensed under the {GNU Affero General Public License}, {version 3}",
+    "AGPL-3.0-or-later": "This work is licensed under the {GNU Affero General Public License}, {version 3} or {later}",
+    "BSD-2-Clause": "Released under the {BSD 2-Clause} License",
+    "BSD-3-Clause": "Released under the {BSD 3-Clause} License",
+    "GPL-2.0-only": "This work is licensed under the {GNU General Public License}, {version 2}",
+    "GPL-2.0-or-later": "This work is licensed under the {GNU General Public License}, {version 2} or {later}",
+    "GPL-3.0-only": "This work is licensed under the {GNU General Public License}, {version 3}",
+    "GPL-3.0-or-later": "This work is licensed under the {GNU General Public License}, {version 3} or {later}",
+    "ISC": "Released under the {ISC} License",
+    "LGPL-2.1-only": "This work is licensed under the {GNU Lesser General Public License}, {version 2.1}",
+    "LGPL-2.1-or-later": "This work is licensed under the {GNU Lesser General Public License}, {version 2.1} or {later}",
+    "LGPL-3.0-only": "This work is licensed under the {GNU Lesser General Public License}, {version 3}",
+    "LGPL-3.0-or-later": "This work is licensed under the {GNU Lesser General Public License}, {version 3} or {later}",
+    "MIT": "Released under the {MIT} License",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}",
+    # the first words of all BSD licenses, and their name alone, leave the number of clauses open
+    "LicenseRef-BSD": "{Redistribution and use in source and binary forms}, with or without modification, are permitted",
 }
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 _WORD = re.compile(r"\w+(?:[.\-]\w+)*")
+_WORD_OR_MARK = re.compile(r"[{}]|" + _WORD.pattern)
+#: Words of a run that shows where a long notice may lie, and from how many words one is long.
+RUN, LONG = 4, 40
 FOUND = "doc_id long, license string, coverage double, first_char long, last_char long"
 
 
+def known_notices() -> list[tuple[str, str]]:
+    """(SPDX identifier, notice): single lines, the usual file headers and full license texts.
+
+    The text of a GNU license doesn't say whether later versions may be used; it counts as ``-only``.
+    """
+    out = [*NOTICES.items(), ("LicenseRef-BSD", "Released under the {BSD License}")]
+    for code, name in _CREATIVE_COMMONS.items():
+        for version in ("3.0", "4.0"):
+            out += [(f"CC-{code}-{version}", f"Licensed under {{CC {code} {version}}}"),
+                    (f"CC-{code}-{version}", f"Licensed under a {{Creative Commons {name} {version}}} License")]
+    for file in sorted((resources.files("txlens.llm") / "notices").iterdir(), key=lambda f: f.name):
+        out += [(file.name.removesuffix(".txt"), text) for text in file.read_text("utf-8").split("%%\n")]
+    return out
+
+
 def longest_increasing(values: list[int]) -> list[int]:
     """Positions of a longest increasing subsequence."""
     tops: list[int] = []
@@ -77,69 +111,132 @@ def align(text: list[str], notice: list[str]) -> list[tuple[int, int]]:
     return sorted(done)
 
 
+class Notice:
+    """A notice's words, and the ranges of those that must stand unbroken."""
+
+    def __init__(self, license: str, text: str):
+        self.license, self.words, self.phrases = license, [], []
+        for part in _WORD_OR_MARK.findall(text):
+            if part == "{":
+                start = len(self.words)
+            elif part == "}":
+                self.phrases.append((start, len(self.words)))
+            else:
+                self.words.append(part.lower())
+        self.counts = Counter(self.words)
+        self.long = len(self.words) >= LONG
+        #: Where alignment may start: short runs of a long notice, else the longest marked phrase or any word.
+        self.runs: dict[tuple[str, ...], list[int]] = {}
+        self.run = RUN if self.long else 1
+        places = range(len(self.words) - self.run + 1)
+        if self.phrases and not self.long:
+            first, end = max(self.phrases, key=lambda p: p[1] - p[0])
+            self.run, places = end - first, range(first, first + 1)
+        for i in places:
+            self.runs.setdefault(tuple(self.words[i:i + self.run]), []).append(i)
+        if self.long:
+            self.runs = {words: at for words, at in self.runs.items() if len(at) == 1}
+
+    def pairs(self, words: list[str], low: int, high: int, at: int, own: int) -> list[tuple[int, int]]:
+        """Align with ``words[low:high]``, where the run at ``at`` is the notice's at ``own``."""
+        after, rest = at + self.run, own + self.run
+        out = [(low + i, j) for i, j in align(words[low:at], self.words[:own])]
+        out += [(at + k, own + k) for k in range(self.run)]
+        out += [(after + i, rest + j) for i, j in align(words[after:high], self.words[rest:])]
+        place = {j: i for i, j in out}
+        whole = all(place.get(j, -1) == place.get(a, -2) + j - a for a, b in self.phrases for j in range(a, b))
+        return out if whole else []
+
+
 class NoticeScanner:
-    """Finds each notice's occurrences: windows around its rarest words are aligned."""
+    """Finds every occurrence of notices that align by the share ``least`` or more."""
 
-    def __init__(self, notices: dict[str, str], least: float):
+    def __init__(self, notices: list[tuple[str, str]], least: float):
         self._least = least
-        self._notices = {k: [w.lower() for w in _WORD.findall(v)] for k, v in sorted(notices.items())}
-        words = {w for n in self._notices.values() for w in n}
-        self._any = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
-                               + r")(?!\w)", re.IGNORECASE)
-
-    def scan(self, text: str) -> Iterator[tuple[str, float, int, int]]:
-        """(notice, coverage, first and end character) of every occurrence in the whole text."""
-        hits = [m.start() for m in self._any.finditer(text)]
-        if not hits:
-            return
-        spans = [(m.start(), m.end()) for m in _WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
-        known = {w for n in self._notices.values() for w in n}
-        near = [i for i, w in enumerate(words) if w in known]
-        for name, notice in self._notices.items():
-            own, length = set(notice), len(notice)
-            places = [i for i in near if words[i] in own]
-            at = 0
-            while at < len(places):
-                # words of one occurrence lie within twice the notice's length
-                start = places[at]
-                inside = bisect_left(places, start + 2 * length) - at
-                if inside < self._least * length:
-                    at += 1
-                    continue
-                if len(align(words[start:start + 2 * length], notice)) < self._least * length:
-                    at += 1
-                    continue
-                # a stray word may have opened the window early: the best start up to here wins
-                found = [(i, align(words[i:i + 2 * length], notice)) for i in places[at:at + inside]]
-                start, pairs = max(found, key=lambda x: (len(x[1]), x[0]))
-                end = start + pairs[-1][0]
-                yield name, len(pairs) / length, spans[start + pairs[0][0]][0], spans[end][1]
-                at = bisect_left(places, end + 1)
+        self._notices = [n for n in (Notice(*x) for x in notices) if n.words]
+        total = sum((n.counts for n in self._notices), Counter())
+        #: A text without any of a notice's rarest words can't reach the share.
+        self._rare: dict[str, list[int]] = {}
+        for k, notice in enumerate(self._notices):
+            rare = [notice.words[notice.phrases[0][0]]] if notice.phrases else []
+            if not rare:
+                common = 0
+                for word in sorted(notice.counts, key=lambda w: (-total[w], w)):
+                    common += notice.counts[word]
+                    if common >= least * len(notice.words):
+                        rare.append(word)
+            for word in rare:
+                self._rare.setdefault(word, []).append(k)
+
+    def scan(self, text: str) -> list[tuple[str, float, int, int]]:
+        """(license, coverage, first and end character) of every occurrence in the whole text."""
+        words = " ".join(_WORD.findall(text)).lower().split(" ")
+        present = set(words)
+        found = []
+        for k in sorted({k for word in self._rare.keys() & present for k in self._rare[word]}):
+            notice = self._notices[k]
+            least = self._least * len(notice.words)
+            if len(words) >= least and sum(n for w, n in notice.counts.items() if w in present) >= least:
+                found += [(-n, -n / len(notice.words), a, b, notice.license)
+                          for n, a, b in self._places(words, notice, least)]
+        if not found:
+            return []
+        spans = [m.span() for m in _WORD.finditer(text)]
+        out, taken = [], []
+        for _, share, a, b, license in sorted(found):
+            if all(b < c or d < a for c, d in taken):
+                taken.append((a, b))
+                out.append((license, -share, spans[a][0], spans[b][1]))
+        return out
+
+    def _places(self, words: list[str], notice: Notice, least: float) -> list[tuple[int, int, int]]:
+        """(aligned words, first and last word) of each occurrence of one notice."""
+        length, run = len(notice.words), notice.run
+        starts = [(i, j) for i in range(len(words) - run + 1) if words[i] in notice.counts
+                  for j in notice.runs.get(tuple(words[i:i + run]), ())]
+        # starts of a long notice that lie close together lead to the same alignment
+        near = length // 8 if notice.long else 1
+        votes = Counter(i - j for i, j in starts)
+        known = [0]
+        for word in words:
+            known.append(known[-1] + (word in notice.counts))
+        out: list[tuple[int, int, int]] = []
+        tried = set()
+        # where most runs agree on the notice's first word, least was changed
+        for i, j in sorted(starts, key=lambda x: (-votes[x[0] - x[1]], x)):
+            if (i - j) // near in tried or any(a <= i <= b for _, a, b in out):
+                continue
+            tried.add((i - j) // near)
+            left = max((b + 1 for _, _, b in out if b < i), default=0)
+            right = min((a for _, a, _ in out if a > i), default=len(words))
+            best: list[tuple[int, int]] = []
+            for spare in (0, length // 4 + 1, length):
+                low, high = max(left, min(i, i - j - spare)), min(right, i - j + length + spare)
+                if high >= i + run and known[high] - known[low] >= least:
+                    best = max(best, notice.pairs(words, low, high, i, j), key=len)
+                if len(best) == length:
+                    break
+            if len(best) >= least:
+                out.append((len(best), best[0][0], best[-1][0]))
+        return out
 
 
 def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """One row per notice found in a document with a coverage of ``least`` or more.
 
     ``coverage`` is the share of the notice's words that align, in order; ``first_char`` and
-    ``last_char`` bound it in the text (from 0, end exclusive). A document may hold several
-    notices and several copies of one. Where notices are alike and overlap, the one with most
-    aligned words stays. Null and empty texts hold none; repeated rows each give theirs.
+    ``last_char`` bound it in the text (from 0, end exclusive). Phrases in braces must stand
+    unbroken. A document may hold several notices and several copies of one. Where notices
+    are alike and overlap, the one with most aligned words stays. Null and empty texts hold
+    none; repeated rows each give theirs. Without ``notices``, all of ``known_notices`` count.
     """
-    notices = NOTICES if notices is None else notices
+    wanted = known_notices() if notices is None else list(notices.items())
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scanner = NoticeScanner(notices, least)
-        length = {name: len(_WORD.findall(text)) for name, text in notices.items()}
+        scanner = NoticeScanner(wanted, least)
         for frame in by_size(frames, "text", 4_000_000):
-            rows = []
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                taken: list[tuple[int, int]] = []
-                for name, share, a, b in sorted(scanner.scan(text or ""), key=lambda x: (
-                        -x[1], -length[x[0]], x[2], x[0])):
-                    if all(b <= c or d <= a for c, d in taken):
-                        taken.append((a, b))
-                        rows.append((doc, name, share, a, b))
+            rows = [(doc, *found) for doc, text in zip(frame["doc_id"], frame["text"])
+                    for found in scanner.scan(text or "")]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "first_char", "last_char"])
 
     return documents.select("doc_id", "text").mapInPandas(scan, FOUND)
