@@ -24,9 +24,8 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all: without text or without letters."""
-    model = languages.learn_languages(docs)
-    return _without(docs, languages.identify_languages(docs, model).filter("lang_pred = 'und'")) if model else docs
+    """Drop documents in no known language: without text or letters, or mostly of words that fit none."""
+    return languages.in_known_languages(docs, languages.learn_languages(docs))
 
 
 def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
