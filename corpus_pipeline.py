@@ -2,8 +2,7 @@
 
 Each stage takes the documents that the one before it kept, writes what it
 keeps as Parquet in the shared folder, and the next one reads that. Documents
-are identified by ``doc_id``; one without an id can't be counted, so the mix
-leaves it out.
+are identified by ``doc_id``; those without an id pass through all stages too.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm import languages, mixing, near_duplicates, packing, quality
-from txlens.llm.tables import read_table, saved
+from txlens.llm.tables import numbered, read_table, saved
 
 #: Below this chance of being good a document goes.
 LEAST_QUALITY = 0.5
@@ -45,11 +44,24 @@ def without_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``key``: the document's id, or for one without an id a number below all ids."""
+    named = docs.filter("doc_id is not null").withColumn("key", F.col("doc_id"))
+    nameless = docs.filter("doc_id is null")
+    if nameless.isEmpty():
+        return named
+    least = min(0, named.agg(F.min("key")).first()[0] or 0)
+    nameless = numbered(nameless, [c for c in docs.columns if c != "doc_id"])
+    return named.unionByName(nameless.withColumn("key", F.lit(least - 1) - F.col("position")).drop("position"))
+
+
 def in_proportion(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does: not at all, once or twice."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-                .select(docs.columns))
+    keyed = _keyed(docs)
+    copies = (mixing.mix_sources(keyed.withColumn("doc_id", F.col("key"))).filter("copies > 0")
+                    .select(F.col("doc_id").alias("key"), "copies"))
+    return (keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+                 .select(docs.columns))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,16 @@ from tests.llm.test_text_models import sentences
 SCHEMA = "doc_id long, text string, lang string, source string"
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    rows = [(i if i % 2 else None, f"word{i} " * 10, "en", "web") for i in range(40)]
+    rows += [(None, "same text", "en", "web")] * 2
+    out = corpus_pipeline.in_proportion(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    words = sum(len(r.text.split()) for r in out)
+    assert abs(words - 1.5 * 404) <= 10
+    assert {r.text for r in out} == {r[1] for r in rows}
+    assert max(sum(r.text == t for r in out) for _, t, _, _ in rows[:40]) <= 2
+
+
 def test_only_texts_in_known_languages_stay(spark):
     draw = random.Random(3)
     good = [(i, text, lang, "web") for i, text, lang in sentences(["en", "de", "fr"], 30, 1)]
