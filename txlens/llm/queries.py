@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txlens.llm import archives, languages, licenses, mixing, packing, quality, sharding, vectors
+from txlens.llm import archives, decontamination, languages, licenses, mixing, packing, quality, sharding, vectors
 from txlens.llm import near_duplicates as near_duplicate_texts
 from txlens.llm.tables import read_table
 
@@ -73,3 +73,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = languages.learn_languages(documents.filter(~held_out))
     return languages.identify_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats ten or more words in a row of benchmark items, and of which."""
+    found = decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
