@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from txlens.llm.tables import by_size, saved
 
-#: A word of a text whose A-Z are lower-cased: ASCII letters and digits, and all beyond ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: A word: ASCII letters and digits, and all characters beyond ASCII.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+#: Each byte of a text in UTF-8 as words are compared: A-Z as a-z, and what separates words as a blank.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Characters of a word's code. The first is from a range of its own, so codes align.
 WIDTH, BASE = 3, 64
 NO_WORD = "\x00" * WIDTH
@@ -29,19 +31,18 @@ NO_WORD = "\x00" * WIDTH
 RESULT = "doc_id {}, n_words long, n_hit long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
-def lowered(text: str | None) -> str:
-    """``text`` with A-Z as a-z, and everything else, its length included, as it was."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").translate(PLAIN).split()
 
 
 class Passages:
     """The automaton over all windows of some items, given as (item id, text)."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        self.codes: dict[str, str] = {}
-        windows: dict[tuple[str, ...], set[str]] = {}
+        self.codes: dict[bytes, str] = {}
+        windows: dict[tuple[bytes, ...], set[str]] = {}
         for item, text in items:
-            words = WORD.findall(lowered(text))
+            words = words_of(text)
             for at in range(max(len(words) - window, 0) + 1 if words else 0):
                 windows.setdefault(tuple(words[at:at + window]), set()).add(item)
         self.automaton = ahocorasick.Automaton()
@@ -50,14 +51,14 @@ class Passages:
         if windows:
             self.automaton.make_automaton()
 
-    def _code(self, word: str) -> str:
+    def _code(self, word: bytes) -> str:
         number = len(self.codes)
         if word not in self.codes:
             self.codes[word] = (chr(1000 + number // BASE ** 2) + chr(1 + number // BASE % BASE)
                                 + chr(1 + number % BASE))
         return self.codes[word]
 
-    def find(self, words: list[str]) -> tuple[list[list[int]], set[str]]:
+    def find(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
         """Ranges of words inside any passage, in order and apart, and the items found."""
         ranges: list[list[int]] = []
         items: set[str] = set()
@@ -122,13 +123,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10,
             for frame in by_size(frames, "text", 4_000_000):
                 rows = []
                 for text, ranges, known in zip(frame["text"], frame["ranges"], frame["items"]):
-                    low = lowered(text)
-                    words = WORD.findall(low)
+                    words = words_of(text)
                     found, items = passages.find(words)
                     found = joined(found + [list(map(int, r)) for r in ranges])
                     items = sorted({*items, *known} - {""})
                     if last:
-                        places = [m.span() for m in WORD.finditer(low)] if found else []
+                        places = [m.span() for m in WORD.finditer(text)] if found else []
                         spans = [{"start": places[a][0], "end": places[b - 1][1]} for a, b in found]
                         rows.append((len(words), sum(b - a for a, b in found), spans, items))
                     else:

@@ -13,7 +13,6 @@ vocabulary has more groups, which keeps blocks small.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from math import comb
@@ -25,8 +24,8 @@ from pyspark.sql import functions as F
 
 from txlens.llm.tables import by_size, even, saved
 
-#: Letters of a word: ASCII ones and U+00C0 to U+00FF, each a single byte in Latin-1.
-RUN = re.compile("[A-Za-z\u00C0-\u00FF]+")
+#: Each byte of a text in Latin-1: letters (ASCII ones and U+00C0 to U+00FF) with A-Z as a-z, all else as a blank.
+PLAIN = bytes(b if b >= 0xC0 or chr(b).isascii() and chr(b).isalpha() else 32 for b in range(256)).lower()
 
 #: About as many words as a block should hold, and the most that a task multiplies at once.
 BLOCK, TILE = 1000, 2048
@@ -35,16 +34,14 @@ BLOCK, TILE = 1000, 2048
 def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(word, n) of the texts, added up as far as memory allows."""
     def flushed(seen: Counter) -> pd.DataFrame:
-        lower: Counter = Counter()
-        for run, n in seen.items():
-            lower[run.encode("latin-1").lower().decode("latin-1")] += n
-        return pd.DataFrame({"word": list(lower), "n": list(lower.values())}).astype({"word": object, "n": "int64"})
+        return pd.DataFrame({"word": [w.decode("latin-1") for w in seen], "n": list(seen.values())}).astype(
+            {"word": object, "n": "int64"})
 
     seen: Counter = Counter()
     for frame in frames:
         for part in by_size([frame], "text", 4_000_000):
             for text in part["text"]:
-                seen.update(RUN.findall(text))
+                seen.update(text.encode("latin-1", "replace").translate(PLAIN).split())
             if len(seen) > 500_000:
                 yield flushed(seen)
                 seen.clear()
