@@ -31,3 +31,21 @@ def test_only_texts_in_known_languages_stay(spark):
     # without any known language, only texts with letters stay
     unknown = docs.selectExpr("doc_id", "text", "cast(null as string) as lang", "source")
     assert corpus_pipeline.with_language(spark, unknown, "").count() == len(good) + 1 + len(junk)
+
+
+def test_every_stage_keeps_unknown_columns_and_shared_ids(spark, tmp_path):
+    good = [(i, text, lang, "web") for i, text, lang in sentences(["en", "de"], 30, 1)]
+    extra = "score string, key int, copy array<int>, copies string, row string, count int"
+    rows = [(*r, "s", i, [i], "c", "r", -i) for i, r in enumerate(good)]
+    rows += [(good[0][0], "An unlike text that shares its id: " + good[7][1][::-1], "en", "web", None, 90, None, "c", "r", 1)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, {extra}")
+    nulls = spark.createDataFrame([(None,) * 10, (5, None, None, None, *[None] * 6)], docs.schema)
+    labels = [(r[0], i % 2, 0) for i, r in enumerate(good)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        for given in (docs, docs.unionByName(nulls), docs.limit(0)):
+            out = stage(spark, given, str(tmp_path))
+            assert out.schema.names == docs.schema.names, name
+            assert {str(r) for r in out.collect()} <= {str(r) for r in given.collect()}, name
+    kept = corpus_pipeline.without_duplicates(spark, docs.unionByName(nulls), "")
+    assert kept.count() == len(rows) + 2
