@@ -1,8 +1,9 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept, writes what it
-keeps as Parquet in the shared folder, and the next one reads that. Documents
-are identified by ``doc_id``; those without an id pass through all stages too.
+keeps as Parquet in the shared folder, and the next one reads that. All columns
+pass through unchanged, whatever their names; documents without an id, or with one
+that another text has too, are treated like any other.
 """
 
 from __future__ import annotations
@@ -11,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.llm import languages, mixing, near_duplicates, packing, quality
-from txlens.llm.tables import numbered, read_table, saved
+from txlens.llm.tables import read_table, saved
 
 #: Below this chance of being good a document goes.
 LEAST_QUALITY = 0.5
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """Documents but those whose ids are in ``gone``; written first, so its size is known."""
-    return docs.join(saved(gone.select("doc_id").distinct(), "gone"), "doc_id", "left_anti").select(docs.columns)
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """(doc_id, row): each document with all its columns in ``row``, under an id that no other has.
+
+    Documents keep their ids if these are unique; otherwise all get new ones, which are written
+    down, so that texts without an id or with another's are decided on their own.
+    """
+    row = F.struct("*").alias("row")
+    if docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return docs.select("doc_id", row)
+    return saved(docs.select(F.monotonically_increasing_id().alias("doc_id"), row), "told-apart")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,40 +36,30 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def of_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the rules learnt from the labels score as bad."""
+    """Drop documents that the rules learnt from the labels score as bad.
+
+    A null text counts as empty. Without labels of both kinds all documents stay.
+    """
     rules = quality.fit_rules(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_quality(docs, rules).filter(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality.score_quality(rows, rules).filter(F.col("score") >= LEAST_QUALITY).select("row.*")
 
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of repeated rows."""
-    groups = saved(near_duplicates.near_duplicates(docs), "groups")
-    left = _without(docs, groups.filter("not kept"))
-    repeated = saved(groups.filter("kept").groupBy("doc_id").count().filter("count > 1"), "repeated")
-    if repeated.isEmpty():
-        return left
-    return _without(left, repeated).unionByName(
-        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``key``: the document's id, or for one without an id a number below all ids."""
-    named = docs.filter("doc_id is not null").withColumn("key", F.col("doc_id"))
-    nameless = docs.filter("doc_id is null")
-    if nameless.isEmpty():
-        return named
-    least = min(0, named.agg(F.min("key")).first()[0] or 0)
-    nameless = numbered(nameless, [c for c in docs.columns if c != "doc_id"])
-    return named.unionByName(nameless.withColumn("key", F.lit(least - 1) - F.col("position")).drop("position"))
+    """Keep one document of each group of near duplicates, and all texts without words."""
+    rows = _told_apart(docs)
+    groups = near_duplicates.near_duplicates(rows.select("doc_id", "row.text"))
+    gone = saved(groups.filter("not kept").select("doc_id"), "gone")
+    return rows.join(gone, "doc_id", "left_anti").select("row.*")
 
 
 def in_proportion(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does: not at all, once or twice."""
-    keyed = _keyed(docs)
-    copies = (mixing.mix_sources(keyed.withColumn("doc_id", F.col("key"))).filter("copies > 0")
-                    .select(F.col("doc_id").alias("key"), "copies"))
-    return (keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-                 .select(docs.columns))
+    rows = _told_apart(docs)
+    copies = (mixing.mix_sources(rows.select("doc_id", "row.text", "row.source"))
+                    .filter("copies > 0").select("doc_id", "copies"))
+    return (rows.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+                .select("row.*"))
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
