@@ -9,6 +9,7 @@ from tests.conftest import data_dir, duck
 from txlens.operators import changes, normalize, versions
 from txlens.plans import storage, sync, upkeep
 from txlens.session import fresh_dir
+from txlens.sources import manifest
 from txlens.sources.extract import page_cursor, paged_extract
 from txlens.sources.tables import read_source, read_sources
 
@@ -21,6 +22,7 @@ CASES = [
     (storage.apply_retention_job, storage.APPLY_RETENTION_SQL),
     (upkeep.reconcile_counts_job, upkeep.RECONCILE_COUNTS_SQL),
     (upkeep.compact_tables_job, upkeep.COMPACT_TABLES_SQL),
+    (upkeep.read_compacted_tables_job, upkeep.READ_COMPACTED_TABLES_SQL),
     (upkeep.delete_users_job, upkeep.DELETE_USERS_SQL),
     (upkeep.audit_diff_job, upkeep.AUDIT_DIFF_SQL),
 ]
@@ -151,17 +153,53 @@ def test_partition_layout_round_trips_and_sorts(spark, sf001):
         assert part == sorted(part, key=lambda r: (r[0], r[1], r[2]))
 
 
-def test_retention_twice_changes_nothing(spark, sf001):
-    history = normalize.normalize_transactions(read_source(spark, sf001, "transactions"))
-    laid = fresh_dir(spark, "t-ret")
+def test_retention_rewrites_only_the_month_of_the_bound(spark):
+    history = normalize.normalize_transactions(read_source(spark, data_dir("sf0.001"), "transactions"))
+    laid, store = fresh_dir(spark, "t-ret"), fresh_dir(spark, "t-store")
     storage.partition_transactions(spark, history, laid).collect()
-    once = fresh_dir(spark, "t-ret1")
-    twice = fresh_dir(spark, "t-ret2")
-    a = storage.apply_retention(spark, laid, "2026-07-01 00:00:00", "90 days", once)
-    b = storage.apply_retention(spark, once, "2026-07-01 00:00:00", "90 days", twice)
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0
-    months = {r.yyyymm for r in spark.read.parquet(once).select("yyyymm").distinct().collect()}
-    assert min(months) == 202604
+    manifest.publish(spark, store, "transactions", 0, manifest.month_folders(spark, laid))
+    before = manifest.latest(spark, store, "transactions")
+
+    def retained():
+        rows = storage.apply_retention(spark, store, "2026-07-01 00:00:00", "90 days", fresh_dir(spark, "t-ret1"))
+        return sorted(map(str, rows.collect())), manifest.latest(spark, store, "transactions")
+
+    rows, after = retained()
+    bound = dt.datetime(2026, 4, 2)
+    assert rows == sorted(str(r) for r in history.collect() if r.created_at is None or r.created_at >= bound)
+    later = {f for f in before.folders if f[0] is None or f[0] > 202604}
+    assert later and later < set(after.folders)
+    assert {m for m, _ in after.folders} == {m for m, _ in later} | {202604}
+    assert retained() == (rows, after)
+
+
+def test_readers_see_the_same_rows_around_compactions(spark):
+    sources = read_sources(spark, data_dir("sf0.001"), sync.SYNCED)
+    root, store = sync.sync_folders(spark, "t-compact")
+    late = dt.datetime(2026, 5, 1)
+    early = {t: d.filter(d.updated_at <= late) if t in sync.VERSIONED else d for t, d in sources.items()}
+
+    def seen():
+        current = {t: sorted(map(str, sync.current_table(spark, root, store, t).collect())) for t in sync.VERSIONED}
+        return current, _analytics_rows(spark, root, store, "transactions"), _analytics_rows(spark, root, store, "alerts")
+
+    sync.sync_cycle(spark, early, root, store).collect()
+    before = seen()
+    # a compaction that stopped after writing its files, before its manifest
+    stopped = storage.compact_tables(spark, {t: sync.written_versions(spark, root, store, t).limit(3)
+                                             for t in upkeep.COMPACTED}, f"{root}/compacted-stopped")
+    assert stopped.count() == 4 and seen() == before
+    upkeep.compact_analytics(spark, root, store)
+    assert seen() == before
+    files = sync.current_table(spark, root, store, "users").inputFiles()
+    assert files and not any("batch=" in f for f in files)
+    sync.sync_cycle(spark, sources, root, store).collect()
+    after = seen()
+    assert after != before
+    for table, view in (("users", versions.current_users), ("transactions", versions.current_transactions)):
+        assert after[0][table] == sorted(map(str, view(sources[table]).collect()))
+    upkeep.compact_analytics(spark, root, store)
+    assert seen() == after
 
 
 def test_snapshot_rewrite_replaces_only_its_folder(spark, sf001):

@@ -2,12 +2,12 @@
 
 Jobs that rewrite a table always write a new folder and never delete or
 overwrite the folder they read; switching readers to the new folder happens
-by publishing its path once the write has completed.
+by publishing a manifest of the new files once the write has completed.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from txlens.functions.columns import yyyymm
 from txlens.operators import normalize, reports, versions
 from txlens.operators.normalize import SOURCE_VERSION
-from txlens.schemas import SPECS, SYNCED, VERSIONED
+from txlens.schemas import SPECS, SYNCED, VERSIONED, analytics_schema
 from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL
 from txlens.session import fresh_dir, use_utc
+from txlens.sources import manifest
 from txlens.sources.sinks import read_table, write_partitioned, write_table
 from txlens.sources.tables import read_source, read_sources, register_views
 
@@ -34,17 +35,6 @@ def _month(value: datetime) -> int:
     return value.year * 100 + value.month
 
 
-def publish(spark: SparkSession, pointer: str, path: str) -> None:
-    """Record ``path`` as the current version of a table, after its write completed."""
-    record = spark.createDataFrame([(path, datetime.now(timezone.utc))],
-                                   "path string, published_at timestamp")
-    write_table(record, pointer)
-
-
-def published(spark: SparkSession, pointer: str) -> str:
-    return spark.read.parquet(pointer).orderBy(F.col("published_at").desc()).first()["path"]
-
-
 # --- month layout ------------------------------------------------------------------------
 
 def partition_stats(history: DataFrame) -> DataFrame:
@@ -140,22 +130,31 @@ def export_snapshot_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:
 
 # --- retention -------------------------------------------------------------------------------
 
-def apply_retention(spark: SparkSession, history_path: str, as_of, keep: str, out_path: str) -> DataFrame:
-    """Keep history rows created at or after ``as_of - keep`` (and rows without a
-    creation time), written by month into ``out_path``.
+def apply_retention(spark: SparkSession, store: str, as_of, keep: str, out_path: str) -> DataFrame:
+    """Keep compacted transaction versions created at or after ``as_of - keep``, and those
+    without a creation time; return them.
 
-    Months wholly before the bound are not read at all (partition filter) and
-    so are absent from the new table; the boundary month is rewritten without
-    its old rows; later months are copied. Applying it again to its own
-    output with the same parameters changes nothing.
+    Months wholly before the bound leave the table's manifest unread, later months keep their
+    files. Only the month of the bound is rewritten, into ``out_path``, and only if it holds
+    older rows; so applying the same bound again changes nothing.
     """
     bound = F.lit(_ts(as_of)).cast("timestamp") - F.expr(f"INTERVAL {keep}")
     bound_month = spark.range(1).select(yyyymm(bound).alias("m")).first()["m"]
-    history = read_table(spark, history_path)
-    kept = history.filter((F.col("yyyymm").isNull() | (F.col("yyyymm") >= F.lit(bound_month)))
-                          & (F.col("created_at").isNull() | (F.col("created_at") >= bound)))
-    write_partitioned(kept.drop("yyyymm"), out_path, "created_at", HISTORY_ORDER)
-    return read_table(spark, out_path).drop("yyyymm")
+    before = manifest.latest(spark, store, "transactions")
+    schema = analytics_schema("transactions")
+    folders = [f for f in before.folders if f[0] is None or f[0] > bound_month]
+    boundary = before._replace(folders=[f for f in before.folders if f[0] == bound_month])
+    if boundary.folders:
+        # all columns of the files, also those that only the sync reads
+        rows = spark.read.parquet(*[path for _, path in boundary.folders])
+        if rows.filter(F.col("created_at") < bound).isEmpty():
+            folders += boundary.folders
+        else:
+            write_partitioned(rows.filter(F.col("created_at") >= bound), out_path, "created_at", HISTORY_ORDER)
+            folders += manifest.month_folders(spark, out_path)
+    if set(folders) != set(before.folders):
+        before = manifest.publish(spark, store, "transactions", before.through, sorted(folders, key=str))
+    return manifest.read_folders(spark, before, schema)
 
 
 def apply_retention_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:00",
@@ -163,10 +162,10 @@ def apply_retention_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:
     """Lay out the history by month, then keep the last ``keep`` before ``as_of``."""
     use_utc(spark)
     history = normalize.normalize_transactions(read_source(spark, root, "transactions"))
-    laid = fresh_dir(spark, "history")
+    laid, store = fresh_dir(spark, "history"), fresh_dir(spark, "store")
     write_partitioned(history, laid, "created_at", HISTORY_ORDER)
-    out = apply_retention(spark, laid, as_of, keep, fresh_dir(spark, "history-retained"))
-    return out.select(*SPECS["transactions"].analytics_columns)
+    manifest.publish(spark, store, "transactions", 0, manifest.month_folders(spark, laid))
+    return apply_retention(spark, store, as_of, keep, fresh_dir(spark, "history-retained"))
 
 
 # --- compaction ------------------------------------------------------------------------------
@@ -176,7 +175,8 @@ def compact_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str)
 
     Users and wallets keep their latest version per key; transactions keep
     every version, laid out by month and sorted; alerts are kept whole,
-    sorted by severity, status, time and id. Returns rows read and written.
+    sorted by severity, status, time and id. Columns stay as they are, also the
+    uncut version times of synced rows. Returns rows read and written.
     """
     result = []
     for name in ("alerts", "transactions", "users", "wallets"):
@@ -191,7 +191,7 @@ def compact_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str)
             key = SPECS[name].key[0]
             # versions of one millisecond are told apart by their uncut time, if it is there
             uncut = SOURCE_VERSION if SOURCE_VERSION in df.columns else "updated_at"
-            latest = versions.latest_version(df, key, uncut).select(*SPECS[name].analytics_columns)
+            latest = versions.latest_version(df, key, uncut)
             write_table(latest.repartitionByRange(key).sortWithinPartitions(key), path)
         after = read_table(spark, path).count()
         result.append((name, before, after))

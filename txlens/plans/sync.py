@@ -9,7 +9,8 @@ A batch is visible only once its commit record exists; readers take every
 committed batch of a versioned table and the latest committed batch of a
 snapshot table. A crash between the data write and the commit leaves an
 uncommitted folder that the retry, computing the same batch id and cursor,
-overwrites; so a restart neither loses nor repeats a version.
+overwrites; so a restart neither loses nor repeats a version. Once a table has been
+compacted, readers take the folders of its manifest and only the batches after it.
 
 Each cycle visits users, wallets, merchants, transactions and alerts in that
 order. Versioned tables are read by cursor: rows whose (updated_at, key) is
@@ -33,8 +34,10 @@ from pyspark.sql import types as T
 
 from txlens.operators import normalize
 from txlens.operators.normalize import SOURCE_VERSION
-from txlens.schemas import SPECS, SYNCED, VERSIONED
+from txlens.operators.versions import latest_version
+from txlens.schemas import SPECS, SYNCED, VERSIONED, analytics_schema
 from txlens.session import shared_dir
+from txlens.sources import manifest
 from txlens.sources.extract import after_cursor, next_page_keys
 from txlens.sources.sinks import append_batch, write_table
 
@@ -84,42 +87,59 @@ def commit(spark: SparkSession, store: str, table: str, batch_id: int, cursor_ts
 
 
 def analytics_table(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
-    """Committed rows of an analytics table: all batches of a versioned table,
-    the latest batch of a snapshot table. Where batches hold several versions
-    of a transaction in one millisecond, the later one is read."""
-    df = written_versions(spark, root, store, table)
-    if table == "transactions":
-        df = normalize.later_in_millisecond(df)
-    return df.select(*SPECS[table].analytics_columns)
+    """Committed rows of an analytics table: all versions of a versioned table (of users and
+    wallets those that compaction left), the latest batch of a snapshot table."""
+    return settled_versions(spark, root, store, table).select(*SPECS[table].analytics_columns)
+
+
+def current_table(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
+    """The latest version of each row of a versioned analytics table, for reports."""
+    spec = SPECS[table]
+    return latest_version(written_versions(spark, root, store, table), list(spec.key),
+                          SOURCE_VERSION).select(*spec.analytics_columns)
+
+
+def settled_versions(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
+    """Written rows; where batches hold several versions of a transaction in one
+    millisecond, only the later one.
+
+    Compaction settled its own rows. Of those only the ones that a later batch touches
+    are looked at again, so the compacted history isn't shuffled.
+    """
+    compacted, batches = _stored(spark, root, store, table)
+    if table != "transactions":
+        return compacted.unionByName(batches)
+    moment = ["transaction_id", "updated_at"]
+    new = batches.select(*moment).distinct()
+    return compacted.join(new, moment, "left_anti").unionByName(
+        normalize.later_in_millisecond(compacted.join(new, moment, "left_semi").unionByName(batches)).select(
+            compacted.columns))
 
 
 def written_versions(spark: SparkSession, root: str, store: str, table: str) -> DataFrame:
     """All committed rows as written; those of versioned tables with ``SOURCE_VERSION``."""
-    spec = SPECS[table]
-    last = last_commit(spark, store, table)
-    cols = spec.analytics_columns + ([SOURCE_VERSION] if table in VERSIONED else [])
-    if last is None:
-        schema = _analytics_schema(table)
-        if table in VERSIONED:
-            schema = schema.add(SOURCE_VERSION, T.TimestampType())
-        return spark.createDataFrame([], schema).select(*cols)
-    df = spark.read.option("basePath", f"{root}/{table}").parquet(f"{root}/{table}/batch=*")
-    if table in VERSIONED:
-        df = df.filter(F.col("batch") <= F.lit(int(last["batch_id"])))
-    else:
-        df = df.filter(F.col("batch") == F.lit(int(last["batch_id"])))
-    return df.select(*cols)
+    compacted, batches = _stored(spark, root, store, table)
+    return compacted.unionByName(batches)
 
 
-def _analytics_schema(table: str) -> T.StructType:
-    spec = SPECS[table]
-    fields = []
-    for f in spec.schema.fields:
-        if f.name in spec.dropped:
-            continue
-        dtype = T.IntegerType() if f.name in spec.flags else f.dataType
-        fields.append(T.StructField(f.name, dtype, True))
-    return T.StructType(fields)
+def _stored(spark: SparkSession, root: str, store: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the table's compacted folders, and those of the batches written since.
+
+    A later batch of a snapshot table replaces all rows before it.
+    """
+    schema = analytics_schema(table)
+    if table in VERSIONED:
+        schema = schema.add(SOURCE_VERSION, T.TimestampType())
+    none = spark.createDataFrame([], schema)
+    base, last = manifest.latest(spark, store, table), last_commit(spark, store, table)
+    through = base.through if base else 0
+    newest = int(last["batch_id"]) if last else 0
+    if newest <= through:
+        return (manifest.read_folders(spark, base, schema) if base else none), none
+    oldest = through + 1 if table in VERSIONED else newest
+    batches = (spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).option("basePath", f"{root}/{table}")
+                    .parquet(f"{root}/{table}/batch=*").filter(F.col("batch").between(oldest, newest)).drop("batch"))
+    return (manifest.read_folders(spark, base, schema) if base and table in VERSIONED else none), batches
 
 
 def sync_table(spark: SparkSession, source: DataFrame, root: str, store: str, table: str,

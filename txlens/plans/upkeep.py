@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txlens.functions.columns import cut_ms
 from txlens.operators import changes, reports, versions
-from txlens.plans.storage import compact_tables, publish
-from txlens.plans.sync import analytics_table, sync_cycle, sync_folders, written_versions
-from txlens.schemas import SYNCED
+from txlens.plans.storage import compact_tables
+from txlens.plans.sync import (analytics_table, current_table, last_commit, settled_versions, sync_cycle, sync_folders,
+                               written_versions)
+from txlens.schemas import SPECS, SYNCED, VERSIONED
 from txlens.session import fresh_dir, use_utc
+from txlens.sources import manifest
 from txlens.sources.sinks import read_table, write_table
 from txlens.sources.tables import read_source, read_sources
 
@@ -40,19 +46,54 @@ def reconcile_counts_job(spark: SparkSession, root: str) -> DataFrame:
                                     analytics_counts(spark, analytics, store))
 
 
+COMPACTED = ("alerts", "transactions", "users", "wallets")
+
+
+def compact_analytics(spark: SparkSession, analytics: str, store: str) -> DataFrame:
+    """Compact the synced tables with all batches so far, then switch readers to the result.
+
+    Syncs may go on meanwhile: batches after those compacted are read beside the new files.
+    Returns the rows read and written of each table.
+    """
+    commits = {t: last_commit(spark, store, t) for t in COMPACTED}
+    tables = {t: (written_versions if t in ("users", "wallets") else settled_versions)(spark, analytics, store, t)
+              for t in COMPACTED}
+    out = f"{analytics}/compacted-{uuid4().hex[:12]}"
+    summary = spark.createDataFrame((made := compact_tables(spark, tables, out)).collect(), made.schema)
+    for table, last in commits.items():
+        path = f"{out}/{table}"
+        folders = manifest.month_folders(spark, path) if table == "transactions" else [(None, path)]
+        manifest.publish(spark, store, table, int(last["batch_id"]) if last else 0, folders)
+    return summary
+
+
 def compact_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    """Sync once, then compact the appended batches into a new folder and publish it."""
+    """Sync once, then compact the appended batches into new files and switch readers to them."""
     use_utc(spark)
-    sources = read_sources(spark, root, SYNCED)
     analytics, store = sync_folders(spark, "compact")
+    sync_cycle(spark, read_sources(spark, root, SYNCED), analytics, store).collect()
+    return compact_analytics(spark, analytics, store)
+
+
+def read_compacted_tables_job(spark: SparkSession, root: str, t="2026-05-01 00:00:00") -> DataFrame:
+    """Sync up to ``t`` and compact, sync the rest, and read every current user, wallet and transaction."""
+    use_utc(spark)
+    sources = read_sources(spark, root, SYNCED)
+    analytics, store = sync_folders(spark, "compacted")
+    earlier = {name: df.filter(F.col("updated_at") <= F.lit(t).cast("timestamp")) if name in VERSIONED else df
+               for name, df in sources.items()}
+    sync_cycle(spark, earlier, analytics, store).collect()
+    compact_analytics(spark, analytics, store).collect()
     sync_cycle(spark, sources, analytics, store).collect()
-    tables = {t: (written_versions if t in ("users", "wallets") else analytics_table)(
-                  spark, analytics, store, t) for t in ("alerts", "transactions", "users", "wallets")}
-    out = f"{analytics}-compacted"
-    summary = compact_tables(spark, tables, out)
-    rows = summary.collect()
-    publish(spark, f"{analytics}/_current", out)
-    return spark.createDataFrame(rows, summary.schema)
+    return current_versions(spark, analytics, store)
+
+
+def current_versions(spark: SparkSession, analytics: str, store: str) -> DataFrame:
+    """``table_name``, ``record_id`` and ``updated_at`` of every current row of the versioned tables."""
+    return reduce(DataFrame.unionByName, [
+        current_table(spark, analytics, store, name).select(
+            F.lit(name).alias("table_name"), F.col(SPECS[name].key[0]).alias("record_id"),
+            cut_ms("updated_at").alias("updated_at")) for name in VERSIONED])
 
 
 def delete_requests(audit_log: DataFrame) -> DataFrame:
@@ -125,6 +166,14 @@ SELECT * FROM (
 )
 """
 
+READ_COMPACTED_TABLES_SQL = """
+SELECT 'users' AS table_name, user_id AS record_id, date_trunc('millisecond', max(updated_at)) AS updated_at
+FROM users GROUP BY user_id
+UNION ALL SELECT 'wallets', wallet_id, date_trunc('millisecond', max(updated_at)) FROM wallets GROUP BY wallet_id
+UNION ALL SELECT 'transactions', transaction_id, date_trunc('millisecond', max(updated_at))
+FROM transactions GROUP BY transaction_id
+"""
+
 DELETE_USERS_SQL = """
 WITH req AS (SELECT DISTINCT record_id AS user_id FROM audit_log
              WHERE lower(trim(action)) = 'delete' AND table_name = 'users' AND record_id IS NOT NULL),

@@ -181,3 +181,10 @@ SPECS: dict[str, TableSpec] = {s.name: s for s in (
 SYNCED = ("users", "wallets", "merchants", "transactions", "alerts")
 # Versioned tables are read by cursor; the others are replaced in full each cycle.
 VERSIONED = ("users", "wallets", "transactions")
+
+
+def analytics_schema(table: str) -> T.StructType:
+    """Columns of the analytics side of ``table``, flags as 0/1."""
+    spec = SPECS[table]
+    return _struct(*[(f.name, INT if f.name in spec.flags else f.dataType)
+                     for f in spec.schema.fields if f.name not in spec.dropped])
