@@ -10,6 +10,8 @@ back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from txlens.functions.skew import dealt
 from txlens.schemas import SPECS
 
 
+#: Columns whose values belong to one key only.
+UNIQUE = {"users": ("username", "email"), "wallets": ("wallet_address",), "transactions": ("transaction_hash",)}
+
+
 def shared_values(df: DataFrame, value: str, key: str) -> DataFrame:
     """Values of ``value`` held by more than one distinct ``key`` (NULL ignored)."""
     return (df.select(value, key).filter(F.col(value).isNotNull()).distinct()
@@ -58,22 +64,25 @@ def constraint_violations(df: DataFrame, table: str, unique: tuple[str, ...] = (
                    .distinct())
 
 
+def row_rules(table: str) -> list[tuple[str, str, F.Column]]:
+    """(column, rule, failed) of the rules that a transaction's own row decides."""
+    if table != "transactions":
+        return []
+    return [("confirmations", "range", (F.col("confirmations") < 0) | (F.col("confirmations") > 65535)),
+            ("ip_address", "ipv4", F.col("ip_address").isNotNull() & ~is_ipv4("ip_address"))]
+
+
 def transaction_violations(transactions: DataFrame) -> DataFrame:
     """Constraint violations in transactions: length, range, ipv4 and unique hash."""
-    extra = [
-        ("confirmations", "range",
-         (F.col("confirmations") < 0) | (F.col("confirmations") > 65535)),
-        ("ip_address", "ipv4", F.col("ip_address").isNotNull() & ~is_ipv4("ip_address")),
-    ]
-    v = constraint_violations(transactions, "transactions", unique=("transaction_hash",),
-                              extra=extra)
+    v = constraint_violations(transactions, "transactions", unique=UNIQUE["transactions"],
+                              extra=row_rules("transactions"))
     return v.select(F.col("record_id").alias("transaction_id"), "updated_at", "column_name", "rule")
 
 
 def account_violations(users: DataFrame, wallets: DataFrame) -> DataFrame:
     """Constraint violations in users and wallets, tagged with the table name."""
-    u = constraint_violations(users, "users", unique=("username", "email"))
-    w = constraint_violations(wallets, "wallets", unique=("wallet_address",),
+    u = constraint_violations(users, "users", unique=UNIQUE["users"])
+    w = constraint_violations(wallets, "wallets", unique=UNIQUE["wallets"],
                               extra=[("user_id", "owner", F.col("user_id").isNull())])
     cols = ["table_name", "record_id", "updated_at", "column_name", "rule"]
     return (u.withColumn("table_name", F.lit("users")).select(*cols)
@@ -110,6 +119,39 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def daily_quality(tables: dict[str, DataFrame]) -> DataFrame:
+    """Checked and failing rows of users, wallets and transactions per day, column and rule.
+
+    A row counts on the day of its version, replayed copies once. Every column is checked for
+    missing values (null or empty); length, unique, range and ipv4 are the rules of the
+    violation reports, and orphan finds ids without a parent. All checks of a table are
+    counted together, so days are the only key that its rows are grouped by.
+    """
+    parts = []
+    for table, unique in UNIQUE.items():
+        spec = SPECS[table]
+        rows = tables[table].dropDuplicates([spec.key[0], spec.version])
+        checks = [(f.name, "missing", F.col(f.name).isNull() | (F.col(f.name).cast("string") == ""))
+                  for f in spec.schema.fields]
+        checks += [(c, "length", code_point_length(c) > n) for c, n in spec.lengths.items()] + row_rules(table)
+        for column in unique:
+            rows = rows.join(dealt(shared_values(tables[table], column, spec.key[0])), column, "left")
+            checks.append((column, "unique", F.col(f"_shared_{column}")))
+        for child, _, column, parent, key in FOREIGN_KEYS:
+            if child == table:
+                known = tables[parent].select(F.col(key).alias(column)).distinct().withColumn(f"_has_{column}", F.lit(True))
+                rows = rows.join(dealt(known), column, "left")
+                checks.append((column, "orphan", F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()))
+        counts = [F.count_if(F.coalesce(failed, F.lit(False))) for _, _, failed in checks]
+        days = rows.groupBy(F.to_date(spec.version).alias("day")).agg(
+            F.count("*").alias("checked_rows"), F.array(*counts).alias("failed"))
+        names = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule")) for c, r, _ in checks])
+        parts.append(days.select("day", F.lit(table).alias("table_name"), "checked_rows",
+                                 F.explode(F.arrays_zip(names.alias("check"), F.col("failed"))).alias("c")))
+    return reduce(DataFrame.unionByName, parts).select(
+        "day", "table_name", "c.check.column_name", "c.check.rule", "checked_rows", F.col("c.failed").alias("failed_rows"))
+
+
 def check_constraints(df: DataFrame, table: str) -> DataFrame:
     """Violations of ``table``'s declared rules: the per-table report for
     transactions, users or wallets, and length rules for the other tables."""

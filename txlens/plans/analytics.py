@@ -251,6 +251,11 @@ def account_violations_table(spark: SparkSession, root: str) -> DataFrame:
                     "account-violations")
 
 
+def data_quality_monitor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily figures of checked and failing rows of users, wallets and transactions, as a table."""
+    return _written(spark, quality.daily_quality({t: _src(spark, root, t) for t in quality.UNIQUE}), "daily-quality")
+
+
 def orphan_references_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose foreign key points at no parent."""
     tables = {t: _src(spark, root, t) for t in
@@ -598,3 +603,33 @@ FROM r, base
 WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.transaction_id = r.transaction_id
                                     AND a.alert_type = r.alert_type)
 """
+
+
+def _quality_checks_sql(table: str) -> str:
+    """One SELECT per column and rule over ``d_<table>``, the distinct rows of a table."""
+    spec = SPECS[table]
+    key = spec.key[0]
+    checks = [(c, "missing", f"{c} IS NULL OR {c}::VARCHAR = ''") for c in spec.columns]
+    checks += [(c, "length", f"length({c}) > {n}") for c, n in spec.lengths.items()]
+    checks += [(c, "unique", f"{c} IN (SELECT {c} FROM {table} GROUP BY {c} HAVING count(DISTINCT {key}) > 1)")
+               for c in {"users": ("username", "email"), "wallets": ("wallet_address",),
+                         "transactions": ("transaction_hash",)}[table]]
+    if table != "users":
+        checks.append(("user_id", "orphan", "user_id NOT IN (SELECT user_id FROM users WHERE user_id IS NOT NULL)"))
+    if table == "transactions":
+        checks += [("from_wallet_id", "orphan",
+                    "from_wallet_id NOT IN (SELECT wallet_id FROM wallets WHERE wallet_id IS NOT NULL)"),
+                   ("confirmations", "range", "confirmations NOT BETWEEN 0 AND 65535"),
+                   ("ip_address", "ipv4", "NOT regexp_full_match(ip_address, '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|"
+                    "[1-9]?[0-9])[.]){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])')")]
+    return " UNION ALL ".join(
+        f"SELECT updated_at::DATE AS day, '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+        f"count(*) AS checked_rows, count(*) FILTER (WHERE {failed}) AS failed_rows FROM d_{table} GROUP BY 1"
+        for column, rule, failed in checks)
+
+
+DATA_QUALITY_MONITOR_SQL = """
+WITH d_users AS (SELECT DISTINCT ON (user_id, updated_at) * FROM users),
+d_wallets AS (SELECT DISTINCT ON (wallet_id, updated_at) * FROM wallets),
+d_transactions AS (SELECT DISTINCT ON (transaction_id, updated_at) * FROM transactions)
+""" + " UNION ALL ".join(map(_quality_checks_sql, ("users", "wallets", "transactions")))
