@@ -11,8 +11,9 @@ from txlens.llm.tables import read_table
 
 
 def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in eight shards of equal row counts, equal texts together."""
-    out = sharding.shard_documents(read_table(spark, root, "documents"), shards=8)
+    """All documents in eight shards of equal row counts, with equal texts and shared passages together."""
+    documents = read_table(spark, root, "documents")
+    out = sharding.shard_documents(documents, shards=8, links=sharding.passage_links(documents))
     return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                       F.lit(None).cast("int").alias("grown_shard"))
 

@@ -1,10 +1,10 @@
-"""Sharding a corpus evenly while documents with equal texts stay together.
+"""Sharding a corpus evenly while linked documents stay together, by label propagation.
 
-Equal texts are linked. Labels start at random; each group of linked documents
-then moves to the shard where most of its members are, as long as that shard's
-quota has room. All members of a group have the same neighbours, so votes are
-kept once per group. Documents without links, and groups that fit nowhere
-whole, fill the shards up to exact quotas at the end.
+Documents with equal texts are one unit, since they have the same neighbours. Units start
+in the shard where most of their members were dealt to. In each turn, a join tells every
+unit in which shards its neighbours are now, and units move to where they have most links,
+as far as the quotas leave room or others leave. Documents without links, and units that
+fit nowhere whole, fill the shards up to exact quotas at the end.
 """
 
 from __future__ import annotations
@@ -73,13 +73,86 @@ def _propagate(votes: DataFrame, quota: int, shards: int) -> DataFrame:
     return out
 
 
-def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
+def _shares(load: list[int], moves: dict[tuple[int, int], int], quota: int) -> list[float]:
+    """Which share of those who want into each shard may move, so that none exceeds its quota.
+
+    Every shard starts open and closes as far as its room and those who leave it demand.
+    """
+    shares = [1.0] * len(load)
+    for _ in range(100):
+        for s in range(len(load)):
+            wanted = sum(n for (_, to), n in moves.items() if to == s)
+            leaving = sum(n * shares[to] for (at, to), n in moves.items() if at == s)
+            if wanted:
+                shares[s] = max(0.0, min(shares[s], (quota - load[s] + leaving) / wanted))
+    return shares
+
+
+def _attract(homes: DataFrame, links: DataFrame, quota: int, shards: int, turns: int) -> DataFrame:
+    """Move units to the shards of their neighbours, turn by turn: (unit, members, home).
+
+    ``links`` holds (unit, other, weight) in both directions. Half of the units, another half
+    each turn, may move, or neighbours would change places for ever. Very large units only
+    attract others.
+    """
+    for turn in range(2 * turns):
+        near = homes.select(F.col("unit").alias("other"), "home")
+        pull = links.join(even(near), "other").groupBy("unit", "home").agg(F.sum("weight").alias("weight"))
+        draw = F.pmod(F.xxhash64("unit", F.lit(f"draw {turn // 2}")), F.lit(1 << 30)) / (1 << 30)
+        may = (F.pmod(F.xxhash64("unit", F.lit(f"half {turn // 2}")), F.lit(2)) == turn % 2) & (
+            F.col("members") <= quota // 64 + 1)
+        own = homes.select("unit", "members", F.col("home").alias("now"))
+        wishes = (own.filter(may).join(pull, "unit").groupBy("unit", "members", "now").agg(
+            F.max(F.struct("weight", "home")).alias("best"),
+            F.coalesce(F.max(F.when(F.col("home") == F.col("now"), F.col("weight"))), F.lit(0)).alias("held"))
+            .filter("best.weight > held").select("unit", "members", "now", F.col("best.home").alias("home")))
+        wishes = saved(wishes, "wishes")
+        moves = {(r.now, r.home): r.n for r in wishes.groupBy("now", "home").agg(F.sum("members").alias("n")).collect()}
+        if not moves and turn % 2:
+            break
+        loads = {r.home: r.n for r in homes.groupBy("home").agg(F.sum("members").alias("n")).collect()}
+        # a twentieth more than fits keeps full shards open to exchange; single documents make room in the end
+        shares = _shares([loads.get(s, 0) for s in range(shards)], moves, quota + quota // 20)
+        share = F.get(F.array(*map(F.lit, shares)), F.col("home"))
+        moved = wishes.filter(draw < share).select("unit", F.col("home").alias("new"))
+        homes = saved(homes.join(moved, "unit", "left").select(
+            "unit", "members", F.coalesce("new", "home").alias("home")), "homes")
+    return homes
+
+
+def passage_links(documents: DataFrame, least: int = 50) -> DataFrame:
+    """(a, b): documents whose longest line is the same, each linked to the first of them.
+
+    Lines of fewer than ``least`` characters link nothing.
+    """
+    line = F.array_max(F.transform(F.split("text", "\n"), lambda x: F.struct(F.length(x).alias("n"), F.xxhash64(x))))
+    keys = saved(documents.select("doc_id", line.alias("line")).filter(F.col("line.n") >= least), "lines")
+    first = keys.groupBy("line").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).filter("n > 1")
+    return keys.join(even(first), "line").filter("a <> doc_id").select("a", F.col("doc_id").alias("b"))
+
+
+def _unit_links(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """(unit, other, weight) in both directions, from links between document ids."""
+    units = rows.filter("unit is not null").select("doc_id", "unit").distinct()
+    for side in "ab":
+        own = units.select(F.col("doc_id").alias(side), F.col("unit").alias(f"unit_{side}"))
+        links = links.join(even(own), side)
+    pairs = links.filter("unit_a <> unit_b").select(F.explode(F.array(
+        F.struct(F.col("unit_a").alias("unit"), F.col("unit_b").alias("other")),
+        F.struct(F.col("unit_b").alias("unit"), F.col("unit_a").alias("other")))).alias("link"))
+    return saved(pairs.groupBy("link.unit", "link.other").agg(F.count("*").alias("weight")), "links")
+
+
+def shard_documents(documents: DataFrame, shards: int = 8, links: DataFrame | None = None,
+                    turns: int = 10) -> DataFrame:
     """Put every document into one of ``shards``; row counts differ by one at most.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
     ``shard`` and ``slot``, gapless from 0 in each shard. A group of equal texts
     is split only if it is larger than a shard or the quotas leave no room for
-    it whole. Null texts have size 1, no checksum and no links; repeated rows
+    it whole. ``links`` may name more documents (``a``, ``b``) that belong together; in
+    up to ``turns`` turns, few of these links are left between shards.
+    Null texts have size 1, no checksum and no links; repeated rows
     are linked rows. An empty table gives no rows.
     """
     text = F.col("text")
@@ -100,11 +173,17 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     votes = (rows.filter("unit is not null").withColumn("start", start).groupBy("unit")
                  .agg(F.count("*").alias("members"),
                       F.array(*[F.count_if(F.col("start") == s) for s in range(shards)])
-                       .alias("votes"))
-                 .filter("members > 1"))
-    homes = _propagate(saved(votes, "votes"), quota, shards)
+                       .alias("votes")))
+    if links is None:
+        homes = _propagate(saved(votes.filter("members > 1"), "votes"), quota, shards).withColumn("members", F.lit(1))
+    else:
+        between = _unit_links(rows, links)
+        linked = between.select("unit").distinct().withColumn("linked", F.lit(True))
+        votes = saved(votes.join(linked, "unit", "left").filter("members > 1 or linked").drop("linked"), "votes")
+        homes = saved(_propagate(votes, quota, shards).join(votes.select("unit", "members"), "unit"), "homes")
+        homes = _attract(homes, between, quota, shards, turns)
     wishes = numbered(rows.join(even(homes), "unit", "left"),
-                      [F.col("home").asc_nulls_last(), "unit", "doc_id"])
+                      [F.col("home").asc_nulls_last(), F.col("members").desc(), "unit", "doc_id"]).drop("members")
     return _fill(wishes, total, shards)
 
 
