@@ -177,7 +177,10 @@ def _links_between(met: DataFrame, parts: DataFrame, sets: DataFrame, percent: i
                 .filter("parts > 1").select("key", "main"))
     rows = saved(rows.join(even(main), "key").select("main", "doc_id", "component").distinct(), "regions")
     sizes = sets.select("doc_id", (F.octet_length("shingles") / 8).alias("size"))
-    blocks = rows.join(sizes, "doc_id").groupBy("main").agg(F.ceil(F.sum("size") / block).alias("blocks"))
+    # a comparison takes rows times shingles steps, so many short texts are cut finer than few long ones
+    total = F.sum("size")
+    blocks = rows.join(sizes, "doc_id").groupBy("main").agg(
+        F.ceil(F.greatest(total / block, F.sqrt(F.count("*") * total / (1000 * block)))).alias("blocks"))
     rows = (rows.join(even(blocks), "main").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                 .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
