@@ -1,7 +1,9 @@
-from txlens.operators import forest, quality, rollups
+from pyspark.sql import functions as F
+
+from txlens.operators import forest, quality
 from txlens.plans import analytics, sync
 from txlens.sources.extract import incremental_extract
-from txlens.sources.tables import read_source, read_sources
+from txlens.sources.tables import read_source
 
 
 def test_named_entry_points(spark, sf001):
@@ -11,13 +13,8 @@ def test_named_entry_points(spark, sf001):
     assert incremental_extract(tx, None).count() == tx.count()
     assert quality.check_constraints(tx, "transactions").count() == \
         analytics.transaction_violations_table(spark, sf001).count()
-    assert quality.check_constraints(read_source(spark, sf001, "alerts"), "alerts").count() >= 0
-    tables = read_sources(spark, sf001)
-    assert quality.check_foreign_keys(tables).count() == \
-        analytics.orphan_references_report(spark, sf001).count()
-    cur = analytics.current_transactions_view(spark, sf001)
-    assert rollups.user_transaction_stats(cur).count() == \
-        analytics.user_daily_stats_table(spark, sf001).count()
+    long_type = read_source(spark, sf001, "alerts").limit(3).withColumn("alert_type", F.repeat(F.lit("x"), F.lit(51)))
+    assert quality.check_constraints(long_type, "alerts").filter("column_name = 'alert_type'").count() == 3
 
 
 def test_full_refresh_replaces_snapshot(spark, sf001):

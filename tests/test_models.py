@@ -122,3 +122,13 @@ def test_long_chain_components(spark):
 def test_wallet_clusters_sql(spark, sf001):
     got = rows_of(modeling.wallet_clusters_job(spark, sf001))
     same_rows(got, duck(sf001).execute(modeling.WALLET_CLUSTERS_SQL).fetchall())
+
+
+def test_no_cluster_stays_empty(spark, monkeypatch):
+    # two of the first centres lie far from all points
+    centers = [[0.0], [100.0], [200.0]]
+    fitted = type("Fitted", (), {"clusterCenters": lambda self: centers})()
+    monkeypatch.setattr(clustering.KMeans, "fit", lambda self, points: fitted)
+    points = spark.createDataFrame([(i, float(i // 4 * 5 + i % 2)) for i in range(12)], "user_id long, x double")
+    found = clustering.kmeans_fixed_point(points, "user_id", ["x"], k=3).collect()
+    assert {r.cluster for r in found} == {0, 1, 2}

@@ -275,6 +275,7 @@ def test_audit_field_changes_odd_json(spark):
         (2, None, "update", "users", 8, '{"a": 1', '{"a": 1}', None, dt.datetime(2026, 1, 1)),
         (3, None, "Update", "users", 9, '[1, 2]', '{"n": {"k": [1, 2]}}', None, dt.datetime(2026, 1, 1)),
         (4, None, "INSERT", "users", 9, None, '{"n": 1}', None, dt.datetime(2026, 1, 1)),
+        (5, None, "update", "users", 9, '{"a": NaN}', '{"b": 2}', None, dt.datetime(2026, 1, 1)),
     ]
     schema = read_source(spark, data_dir("sf0.001"), "audit_log").schema
     df = spark.createDataFrame(rows, schema)
@@ -282,7 +283,7 @@ def test_audit_field_changes_odd_json(spark):
     got = {(r.log_id, r.field, r.old_value, r.new_value)
            for r in changes.audit_field_changes(df).collect()}
     assert got == {(1, "a", "1", "2"), (1, "c", None, None), (2, "a", None, "1"),
-                   (3, "n", None, '{"k":[1,2]}')}
+                   (3, "n", None, '{"k":[1,2]}'), (5, "b", None, "2")}
 
 
 def test_raise_alerts_rerun_adds_nothing(spark, sf001):

@@ -41,11 +41,6 @@ def cut_ms(c: str | Column) -> Column:
     return F.date_trunc("millisecond", col(c))
 
 
-def round_money(c: str | Column, scale: int = 2, precision: int = 10) -> Column:
-    """Round an exact decimal half up to ``scale`` places and fix its type."""
-    return F.round(col(c), scale).cast(T.DecimalType(precision, scale))
-
-
 def rounded_mean(c: str | Column, precision: int) -> Column:
     """Mean of money or scores with two places, rounded half up once, away from zero.
 

@@ -118,7 +118,7 @@ def parse_object(c: str) -> F.Column:
     """
     # read as the only element of an array, since the parser ignores text after an object
     listed = F.from_json(F.concat(F.lit("["), F.col(c), F.lit("]")), T.ArrayType(JSON_OBJECT),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     whole = F.when((F.size(listed) == 1) & F.col(c).rlike(r"\}\s*\z"), listed[0])
     return F.coalesce(whole, F.create_map().cast(JSON_OBJECT))
 

@@ -9,8 +9,6 @@ measured size is small and falls back to a sort-merge join when it is not.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,11 +44,6 @@ def train_test_split(df: DataFrame, key: str = "transaction_id", test_size: floa
                                          F.lit("test")).otherwise(F.lit("train")))
 
 
-def python_split_bucket(key, seed: int = 0) -> float:
-    """The same number as :func:`split_hash_bucket`, for a single key in Python."""
-    return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16) / 16 ** 8
-
-
 def amount_vs_baseline(tx: DataFrame) -> DataFrame:
     """Each transaction's USD amount as a ratio to, and z-score against, its user's mean."""
     stats = user_amount_stats(tx)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txlens.functions.skew import dealt
+
 
 def _sym(edges: DataFrame) -> DataFrame:
     return (edges.select("u", "v")
@@ -24,7 +26,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the minimum of u's neighbourhood."""
     both = _sym(edges)
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (both.join(mins, "u").filter(F.col("v") > F.col("u"))
+    return (both.join(dealt(mins), "u").filter(F.col("v") > F.col("u"))
                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
@@ -33,7 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     both = _sym(edges)
     smaller = both.filter(F.col("v") < F.col("u"))
     mins = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = (smaller.join(mins, "u")
+    linked = (smaller.join(dealt(mins), "u")
                      .select(F.col("v").alias("u"), F.col("m").alias("v")))
     own = mins.select("u", F.col("m").alias("v"))
     return linked.unionByName(own).filter(F.col("u") != F.col("v")).distinct()
@@ -46,14 +48,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = _sym(edges).checkpoint(eager=True)
     nodes = current.select(F.col("u").alias("node")).distinct()
-    while True:
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (nxt.exceptAll(current.filter(F.col("u") > F.col("v"))).limit(1).count()
-                   + current.filter(F.col("u") > F.col("v")).exceptAll(nxt).limit(1).count())
-        current = _sym(nxt).checkpoint(eager=True)
-        if changed == 0:
-            break
-    labels = (current.groupBy(F.col("u").alias("node"))
+    before, state = None, ()
+    while state != before:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        # the edges' number and the sum of their hashes tell whether a round changed anything
+        before, state = state, current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    labels = (_sym(current).groupBy(F.col("u").alias("node"))
                      .agg(F.least(F.min("v"), F.first("u")).alias("component")))
     return (nodes.join(labels, "node", "left")
                  .select("node", F.coalesce("component", "node").alias("component")))

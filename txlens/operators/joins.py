@@ -107,12 +107,15 @@ def merchant_risk_trend(tx: DataFrame, links: DataFrame, merchants: DataFrame) -
 
 
 def alert_details(alerts: DataFrame, tx: DataFrame, users: DataFrame) -> DataFrame:
-    """Each alert with its transaction's amount and risk and its user's KYC level."""
+    """Each alert with its transaction's amount and risk and its user's KYC level.
+
+    Transactions are the large side and come dealt by their id, so only alerts move to them.
+    """
     t = tx.select("transaction_id", "usd_amount", "risk_score")
     u = users.select("user_id", "kyc_level")
     return (alerts.select("alert_id", "alert_type", "severity", "status", "transaction_id",
                           "user_id")
-                  .join(dealt(t), "transaction_id", "left")
+                  .join(t, "transaction_id", "left")
                   .join(dealt(u), "user_id", "left")
                   .select("alert_id", "alert_type", "severity", "status", "transaction_id",
                           "usd_amount", "risk_score", "kyc_level"))

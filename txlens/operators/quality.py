@@ -163,8 +163,3 @@ def check_constraints(df: DataFrame, table: str) -> DataFrame:
         return constraint_violations(df, "wallets", unique=("wallet_address",),
                                      extra=[("user_id", "owner", F.col("user_id").isNull())])
     return constraint_violations(df, table)
-
-
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan rows over the seven foreign keys (see :func:`orphan_references`)."""
-    return orphan_references(tables)

@@ -90,8 +90,3 @@ def amount_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("_q")[0].cast(T.DecimalType(18, 2)).alias("p50"),
                       F.col("_q")[1].cast(T.DecimalType(18, 2)).alias("p90"),
                       F.col("_q")[2].cast(T.DecimalType(18, 2)).alias("p99")))
-
-
-def user_transaction_stats(tx: DataFrame) -> DataFrame:
-    """Per user and day statistics (see :func:`user_daily_stats`)."""
-    return user_daily_stats(tx)

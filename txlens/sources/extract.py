@@ -31,13 +31,12 @@ def paged_extract(df: DataFrame, cursor, n: int, ts: str = "updated_at",
                   key: str = "transaction_id") -> DataFrame:
     """One page of distinct versions after ``cursor``, oldest first, with ``page_rank``.
 
-    Only the page's keys (at most ``n``, the page size) are broadcast back to
-    pick the full rows, so the wide rows are never shuffled wholesale; the
-    ranking runs over the page alone.
+    The page's keys, at most ``n``, pick the full rows; the planner broadcasts them
+    if they are few. The ranking runs over the page alone.
     """
     candidates = after_cursor(df, cursor, ts, key)
     keys = next_page_keys(candidates, ts, key, n)
-    rows = (candidates.join(F.broadcast(keys), [ts, key], "left_semi")
+    rows = (candidates.join(keys, [ts, key], "left_semi")
                       .dropDuplicates([key, ts]).select(*df.columns))
     w = Window.orderBy(ts, key)
     return rows.withColumn("page_rank", F.row_number().over(w).cast("int"))

@@ -60,10 +60,3 @@ def append_batch(df: DataFrame, root: str, table: str, batch_id: int, columns: l
     path = f"{root.rstrip('/')}/{table}/batch={int(batch_id):012d}"
     write_table(df.select(*columns), path, mode="overwrite")
     return path
-
-
-def month_bounds_filter(start, end, column: str = "yyyymm") -> F.Column:
-    """Partition filter on ``yyyymm`` for the months overlapping [start, end)."""
-    s = yyyymm(F.lit(start).cast("timestamp"))
-    e = yyyymm(F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 microsecond"))
-    return (F.col(column) >= s) & (F.col(column) <= e)
