@@ -11,8 +11,9 @@ hot user spreads over as many tasks as it has buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txlens.functions.columns import country, epoch_ms, is_multiple_of
 from txlens.functions.skew import dealt
@@ -99,6 +100,59 @@ def rapid_succession(tx: DataFrame, within: str = "1 hour", min_count: int = 5)
     return _hits(counted.filter(F.col("window_count") >= min_count), "rapid_succession")
 
 
+def split_payments(tx: DataFrame, limit=10_000, gap: str = "24 hours") -> DataFrame:
+    """Runs of a user's transactions below ``limit`` that reach it together.
+
+    In a run each transaction follows the one before by at most ``gap``. Those within one
+    stretch of the clock as long as the gap always belong together, so they are summed up
+    first; runs are then joined from one row per user and stretch, and a user with very many
+    transactions costs no task more than others do.
+    """
+    width = _interval_ms(gap)
+    stretch = F.floor(epoch_ms("created_at") / F.lit(width)).alias("_stretch")
+    parts = (tx.filter(F.col("created_at").isNotNull() & (F.col("usd_amount") > 0) & (F.col("usd_amount") < limit))
+               .groupBy("user_id", stretch)
+               .agg(F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"),
+                    F.count("*").alias("tx_count"), F.sum("usd_amount").alias("total_amount")))
+    in_order = Window.partitionBy("user_id").orderBy("_stretch")
+    pause = epoch_ms("started_at") - epoch_ms(F.lag("ended_at").over(in_order))
+    return (parts.withColumn("_starts", F.when(pause > width, 1).otherwise(0))
+                 .withColumn("_run", F.sum("_starts").over(in_order))
+                 .groupBy("user_id", "_run")
+                 .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                      F.sum("tx_count").alias("tx_count"),
+                      F.sum("total_amount").cast(T.DecimalType(28, 2)).alias("total_amount"))
+                 .filter(F.col("total_amount") >= limit).drop("_run"))
+
+
+def _tried(tx: DataFrame, rules: list[tuple[str, int, Column]]) -> DataFrame:
+    """Hits and flagged hits of each (alert type, threshold, condition), counted in one pass."""
+    flagged = F.col("is_flagged") == 1
+    counts = [F.struct(F.lit(name).alias("alert_type"), F.lit(threshold).cast("bigint").alias("threshold"),
+                       F.count_if(hit).alias("hits"), F.count_if(hit & flagged).alias("flagged_hits"))
+              for name, threshold, hit in rules]
+    return tx.agg(F.array(*counts).alias("_counts")).select(F.inline("_counts"))
+
+
+def backtest_rules(tx: DataFrame, amounts=(100_000, 1_000_000, 10_000_000), units=(1_000, 10_000, 100_000),
+                   min_counts=(3, 5, 10), within: str = "1 hour", countries=HIGH_RISK_COUNTRIES) -> DataFrame:
+    """How well each alert rule finds flagged transactions, for several thresholds each.
+
+    ``precision`` is the flagged share of a rule's hits, and ``recall`` its share of all
+    flagged transactions; each is null where there is nothing to take a share of. The
+    country rule has no threshold and shows 0.
+    """
+    row_rules = [("large_transaction", a, F.col("usd_amount") > a) for a in amounts]
+    row_rules += [("round_amount", u, is_multiple_of("usd_amount", u)) for u in units]
+    row_rules.append(("high_risk_country", 0, F.upper(F.trim("country_code")).isin(list(countries))))
+    counted = trailing_counts(tx.select("user_id", "created_at", "is_flagged"), within)
+    tried = _tried(tx, row_rules).unionByName(
+        _tried(counted, [("rapid_succession", n, F.col("window_count") >= n) for n in min_counts]))
+    flagged = tx.filter("is_flagged = 1").count()
+    return (tried.withColumn("precision", F.col("flagged_hits") / F.nullif("hits", F.lit(0)))
+                 .withColumn("recall", F.col("flagged_hits") / F.nullif(F.lit(flagged), F.lit(0))))
+
+
 SEVERITY_BY_HITS = {1: "medium", 2: "high"}
 
 

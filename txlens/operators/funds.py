@@ -1,4 +1,4 @@
-"""Money trails and wallet graphs over transfers between wallets."""
+"""Money trails, spreading risk and wallet graphs over transfers between wallets."""
 
 from __future__ import annotations
 
@@ -48,6 +48,42 @@ def trace_flagged_funds(tx: DataFrame) -> DataFrame:
                 F.sum("usd_amount").cast(VOLUME).alias("tainted_volume"), F.max("flagged").alias("direct")))
 
 
+def spread_wallet_risk(tx: DataFrame, passed_on: float = 0.5, tolerance: float = 1e-7) -> DataFrame:
+    """Each wallet's own risk, and its risk with what its payers pass on to it.
+
+    ``own_risk`` is the flagged share of the transactions a wallet sent. A sender passes the
+    part ``passed_on`` of its risk to the wallets it paid, in proportion to the amounts; this
+    holds for all wallets at once, cycles included.
+
+    Risk travels as in the push method for personalised PageRank (Andersen, Chung and Lang,
+    2006): each turn, wallets hand on what arrived since they last did. A wallet waits while
+    that is less than ``tolerance`` of its risk, so the error is relative to each wallet's own
+    value, also far from any flagged transfer: about ``tolerance`` times the transfers between.
+    """
+    ends = F.array(F.struct(F.col("from_wallet_id").alias("wallet_id"), F.col("is_flagged").alias("flagged")),
+                   F.struct(F.col("to_wallet_id").alias("wallet_id"), F.lit(None).cast("int").alias("flagged")))
+    own = (tx.select(F.inline(ends)).filter("wallet_id <> 0").groupBy("wallet_id")
+             .agg(F.coalesce(F.avg("flagged"), F.lit(0.0)).alias("own_risk")))
+    paid = (tx.filter("from_wallet_id <> 0 and to_wallet_id <> 0 and from_wallet_id <> to_wallet_id and usd_amount > 0")
+              .groupBy(F.col("from_wallet_id").alias("sender"), F.col("to_wallet_id").alias("wallet_id"))
+              .agg(F.sum("usd_amount").cast("double").alias("amount")).checkpoint(eager=True))
+    totals = paid.groupBy("sender").agg(F.sum("amount").alias("total"))
+    shares = paid.join(dealt(totals), "sender").select(
+        "sender", "wallet_id", (F.col("amount") / F.col("total") * passed_on).alias("share")).checkpoint(eager=True)
+
+    due = F.col("waiting") > F.col("risk") * tolerance
+    risks = own.select("wallet_id", "own_risk", F.col("own_risk").alias("risk"),
+                       F.col("own_risk").alias("waiting")).checkpoint(eager=True)
+    while not (moving := risks.filter(due)).isEmpty():
+        arrived = (shares.join(dealt(moving.select(F.col("wallet_id").alias("sender"), "waiting")), "sender")
+                         .groupBy("wallet_id").agg(F.sum(F.col("share") * F.col("waiting")).alias("arrived")))
+        new = F.coalesce("arrived", F.lit(0.0))
+        risks = risks.join(arrived, "wallet_id", "left").select(
+            "wallet_id", "own_risk", (F.col("risk") + new).alias("risk"),
+            (F.when(due, 0.0).otherwise(F.col("waiting")) + new).alias("waiting")).checkpoint(eager=True)
+    return risks.drop("waiting")
+
+
 def wallet_graph(tx: DataFrame, wallets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The transfer graph as (nodes, edges), for graph models.
 

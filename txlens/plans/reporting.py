@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txlens.operators import joins, reports, versions
+from txlens.operators import activity, joins, reports, versions
 from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL, CURRENT_WALLETS_SQL, half_up_mean_sql
-from txlens.session import use_utc
+from txlens.session import fresh_dir, use_utc
 from txlens.sources.tables import read_source
 
 
@@ -299,6 +299,13 @@ FROM links JOIN tx USING (transaction_id) GROUP BY 1 HAVING user_count >= 2
 """
 
 
+def active_users_by_period_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary of each day's users, and estimate weekly and monthly active users from these."""
+    path = fresh_dir(spark, "active-users")
+    activity.store_summaries(activity.daily_summaries(current_tx(spark, root)), path)
+    return activity.trailing_users(spark.read.schema("users binary, day date").parquet(path))
+
+
 def kyc_at_transaction_report(spark: SparkSession, root: str) -> DataFrame:
     """Each current transaction with its user's KYC standing at the time."""
     use_utc(spark)
