@@ -139,3 +139,20 @@ def audit_field_changes(audit_log: DataFrame) -> DataFrame:
     return (fields.filter(differs)
                   .select("log_id", "table_name", "record_id", "field",
                           old_v.alias("old_value"), new_v.alias("new_value"), "created_at"))
+
+
+def record_differences(source: DataFrame, held: DataFrame, key: str, version: str = "updated_at") -> DataFrame:
+    """Records that ``held`` lacks, holds in another state, or keeps though ``source`` has none.
+
+    Both have one row per ``key`` and the same columns. ``problem`` is 'missing', 'outdated'
+    or 'deleted'; a NULL equals a NULL, and text is compared exactly.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(key).alias("record_id"), F.struct(*source.columns).alias(name))
+
+    problem = (F.when(F.col("h").isNull(), "missing").when(F.col("s").isNull(), "deleted")
+                .when(~F.col("s").eqNullSafe(F.col("h")), "outdated"))
+    return (side(source, "s").join(side(held, "h"), "record_id", "full")
+            .select("record_id", problem.alias("problem"), F.col(f"s.{version}").alias(f"source_{version}"),
+                    F.col(f"h.{version}").alias(f"analytics_{version}"))
+            .filter("problem is not null"))

@@ -8,13 +8,14 @@ by publishing a manifest of the new files once the write has completed.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txlens.functions.columns import yyyymm
-from txlens.operators import normalize, reports, versions
+from txlens.operators import masking, normalize, reports, versions
 from txlens.operators.normalize import SOURCE_VERSION
 from txlens.schemas import SPECS, SYNCED, VERSIONED, analytics_schema
 from txlens.plans.sql_views import CURRENT_TRANSACTIONS_SQL
@@ -128,6 +129,24 @@ def export_snapshot_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:
     return export_snapshot(spark, read_sources(spark, root, tables), fresh_dir(spark, "snapshots"), as_of)
 
 
+def export_masked_tables(spark: SparkSession, tables: dict[str, DataFrame], dest: str, secret: str) -> dict[str, DataFrame]:
+    """Write each table under ``dest`` with stand-ins for personal data; returns them read back."""
+    return {name: read_table(spark, write_table(masking.masked(df, secret), f"{dest}/{name}"), df.schema)
+            for name, df in tables.items()}
+
+
+def export_masked_tables_job(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Masked copies of current users, wallets and transactions; returns the transactions.
+
+    Without a ``secret`` a new one is drawn and forgotten, so no later copy can be matched with this one.
+    """
+    use_utc(spark)
+    current = {name: normalize.normalize_rows(
+        versions.latest_version(read_source(spark, root, name), SPECS[name].key[0], SPECS[name].version), name)
+        for name in VERSIONED}
+    return export_masked_tables(spark, current, fresh_dir(spark, "masked"), secret or token_hex(32))["transactions"]
+
+
 # --- retention -------------------------------------------------------------------------------
 
 def apply_retention(spark: SparkSession, store: str, as_of, keep: str, out_path: str) -> DataFrame:
@@ -170,6 +189,19 @@ def apply_retention_job(spark: SparkSession, root: str, as_of="2026-07-01 00:00:
 
 # --- compaction ------------------------------------------------------------------------------
 
+def write_compacted(df: DataFrame, name: str, path: str) -> str:
+    """Write one analytics table into few sorted files, as :func:`compact_tables` lays them out."""
+    if name == "transactions":
+        return write_partitioned(df, path, "created_at", HISTORY_ORDER)
+    if name == "alerts":
+        return write_table(df.repartitionByRange(*ALERT_ORDER).sortWithinPartitions(*ALERT_ORDER), path)
+    key = SPECS[name].key[0]
+    # versions of one millisecond are told apart by their uncut time, if it is there
+    uncut = SOURCE_VERSION if SOURCE_VERSION in df.columns else "updated_at"
+    latest = versions.latest_version(df, key, uncut)
+    return write_table(latest.repartitionByRange(key).sortWithinPartitions(key), path)
+
+
 def compact_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Rewrite analytics tables into few sorted files in the new folder ``out``.
 
@@ -182,17 +214,7 @@ def compact_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str)
     for name in ("alerts", "transactions", "users", "wallets"):
         df = tables[name]
         before = df.count()
-        path = f"{out}/{name}"
-        if name == "transactions":
-            write_partitioned(df, path, "created_at", HISTORY_ORDER)
-        elif name == "alerts":
-            write_table(df.repartitionByRange(*ALERT_ORDER).sortWithinPartitions(*ALERT_ORDER), path)
-        else:
-            key = SPECS[name].key[0]
-            # versions of one millisecond are told apart by their uncut time, if it is there
-            uncut = SOURCE_VERSION if SOURCE_VERSION in df.columns else "updated_at"
-            latest = versions.latest_version(df, key, uncut)
-            write_table(latest.repartitionByRange(key).sortWithinPartitions(key), path)
+        path = write_compacted(df, name, f"{out}/{name}")
         after = read_table(spark, path).count()
         result.append((name, before, after))
     schema = T.StructType([T.StructField("table_name", T.StringType()),

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import cut_ms
-from txlens.operators import changes, reports, versions
-from txlens.plans.storage import compact_tables
+from txlens.operators import changes, normalize, reports, versions
+from txlens.plans.storage import compact_tables, write_compacted
 from txlens.plans.sync import (analytics_table, current_table, last_commit, settled_versions, sync_cycle, sync_folders,
                                written_versions)
 from txlens.schemas import SPECS, SYNCED, VERSIONED
@@ -61,12 +61,43 @@ def compact_analytics(spark: SparkSession, analytics: str, store: str) -> DataFr
     out = f"{analytics}/compacted-{uuid4().hex[:12]}"
     summary = spark.createDataFrame((made := compact_tables(spark, tables, out)).collect(), made.schema)
     for table, last in commits.items():
-        path = f"{out}/{table}"
-        folders = manifest.month_folders(spark, path) if table == "transactions" else [(None, path)]
-        manifest.publish(spark, store, table, int(last["batch_id"]) if last else 0, folders)
+        _switch_readers(spark, store, table, f"{out}/{table}", last)
     return summary
 
 
+def _switch_readers(spark: SparkSession, store: str, table: str, path: str, last) -> None:
+    """Let readers of ``table`` follow the files at ``path``, which hold all batches up to commit ``last``."""
+    folders = manifest.month_folders(spark, path) if table == "transactions" else [(None, path)]
+    manifest.publish(spark, store, table, int(last["batch_id"]) if last else 0, folders)
+
+
+def repair_sync(spark: SparkSession, sources: dict[str, DataFrame], analytics: str, store: str) -> DataFrame:
+    """Find records of the versioned tables that differ from the source, and mend them.
+
+    Syncs only see rows that changed since the last one; this finds what they can't: rows the
+    source deleted, and rows that were lost or damaged on the way. All versions of a record
+    that differs are replaced by the source's. A mended table is written to new files, and
+    readers switch to them at the end; a table without differences isn't touched.
+    """
+    found = []
+    out = f"{analytics}/repaired-{uuid4().hex[:12]}"
+    for table in VERSIONED:
+        key, version = SPECS[table].key[0], SPECS[table].version
+        last = last_commit(spark, store, table)
+        now = normalize.normalize_rows(versions.latest_version(sources[table], key, version), table)
+        differences = changes.record_differences(
+            now, current_table(spark, analytics, store, table), key, version).checkpoint(eager=True)
+        found.append(differences.select(F.lit(table).alias("table_name"), "*"))
+        if differences.isEmpty():
+            continue
+        wrong = differences.select(F.col("record_id").alias(key))
+        stored = (settled_versions if table == "transactions" else written_versions)(spark, analytics, store, table)
+        mended = stored.join(wrong, key, "left_anti").unionByName(
+            normalize.versioned_rows(sources[table].join(wrong, key, "left_semi"), table))
+        _switch_readers(spark, store, table, write_compacted(mended, table, f"{out}/{table}"), last)
+    return reduce(DataFrame.unionByName, found)
+
+
 def compact_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Sync once, then compact the appended batches into new files and switch readers to them."""
     use_utc(spark)
