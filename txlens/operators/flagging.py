@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import country
@@ -19,6 +19,13 @@ KINDS = ["country", "transaction_type", "currency", "magnitude"]
 NUMBERS = ["amount", "above_usual", "pause", "is_first"]
 
 
+def as_made() -> list[Column]:
+    """Features of a transaction on its own, as it was made."""
+    size = F.log1p(F.greatest(F.col("usd_amount").cast("double"), F.lit(0.0)))
+    return [country("country_code").alias("country"), F.col("transaction_type"), F.col("currency"),
+            F.floor(size / F.log(F.lit(10.0))).cast("string").alias("magnitude"), size.alias("amount")]
+
+
 def known_features(tx: DataFrame) -> DataFrame:
     """``transaction_id``, ``created_at``, ``label`` and features of each transaction with a time.
 
@@ -34,22 +41,24 @@ def known_features(tx: DataFrame) -> DataFrame:
     size = F.log1p(F.greatest(amount, F.lit(0.0)))
     return rows.join(dealt(usual), ["user_id", "day"]).select(
         "transaction_id", "created_at", "day", F.col("is_flagged").alias("label"),
-        country("country_code").alias("country"), "transaction_type", "currency",
-        F.floor(size / F.log(F.lit(10.0))).cast("string").alias("magnitude"), size.alias("amount"),
+        *as_made(),
         F.coalesce(size - F.log1p(F.greatest("usual", F.lit(0.0))), F.lit(0.0)).alias("above_usual"),
         F.coalesce(F.log1p("seconds_since_prev"), F.lit(0.0)).alias("pause"),
         F.col("seconds_since_prev").isNull().cast("double").alias("is_first"))
 
 
-def fit_flag_model(features: DataFrame, seed: int = 0, sample: int = 1_000_000) -> PipelineModel:
-    """Fit a logistic model on about ``sample`` of the given transactions, drawn by hash of ``seed`` and id."""
+def fit_flag_model(features: DataFrame, seed: int = 0, sample: int = 1_000_000, numbers=tuple(NUMBERS)) -> PipelineModel:
+    """Fit a logistic model on about ``sample`` of the given transactions, drawn by hash of ``seed`` and id.
+
+    ``numbers`` names the numeric features to use, beside the kinds of transaction.
+    """
     count = features.count()
     if not count:
         raise ValueError("there are no transactions to learn from")
     drawn = features.filter(split_hash_bucket("transaction_id", seed) < sample / count).checkpoint(eager=True)
     stages = [StringIndexer(inputCols=KINDS, outputCols=[f"{k}_index" for k in KINDS], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{k}_index" for k in KINDS], outputCols=[f"{k}_vector" for k in KINDS]),
-              VectorAssembler(inputCols=[f"{k}_vector" for k in KINDS] + NUMBERS, outputCol="features"),
+              VectorAssembler(inputCols=[f"{k}_vector" for k in KINDS] + list(numbers), outputCol="features"),
               LogisticRegression(regParam=0.001, maxIter=50)]
     return Pipeline(stages=stages).fit(drawn)
 

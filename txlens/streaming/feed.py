@@ -9,6 +9,7 @@ processed, whatever its timestamps say.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txlens.schemas import SPECS
 
@@ -24,6 +25,12 @@ def transactions_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return reader.parquet(folder)
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add ``arrival``, which orders rows as they arrived: by file, and by place in the file."""
+    return stream.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path",
+                                       "_metadata.row_index").alias("arrival"))
+
+
 def run_stream(stream: DataFrame, process_batch, checkpoint: str, interval: str | None = "60 seconds",
                available_now: bool = False, name: str | None = None):
     """Start a ``foreachBatch`` query with a durable checkpoint.

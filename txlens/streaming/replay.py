@@ -8,10 +8,13 @@ files in a micro-batch; the result doesn't depend on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txlens.operators import versions
 from txlens.session import fresh_dir, use_utc
-from txlens.streaming import jobs, maintain
-from txlens.streaming.feed import run_with_retries, transactions_stream
+from txlens.sources.tables import read_source
+from txlens.streaming import jobs, maintain, screening
+from txlens.streaming.feed import run_with_retries, transactions_stream, with_arrival
 
 
 def _catch_up(spark: SparkSession, root: str, files_per_trigger: int | None, job, *outputs: str) -> list[str]:
@@ -57,3 +60,17 @@ def live_alerts(spark: SparkSession, root: str, files_per_trigger: int | None =
     _, raised, velocity = _catch_up(spark, root, files_per_trigger, jobs.stream_alerts,
                                     "stream-state", "stream-raised", "stream-velocity")
     return jobs.read_alerts(spark, raised, velocity)
+
+
+def screened_transactions(spark: SparkSession, root: str, cutoff="2026-06-01 00:00:00",
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Learn from transactions before ``cutoff`` which ones get flagged, and screen those since on arrival."""
+    use_utc(spark)
+    model, screened, progress = (fresh_dir(spark, f"screening-{name}") for name in ("model", "results", "progress"))
+    known = versions.current_transactions(read_source(spark, root, "transactions"))
+    screening.train_screen(spark, known.filter(F.col("created_at") < F.lit(cutoff).cast("timestamp")), model)
+    feed = f"{root.rstrip('/')}/transactions*.parquet"
+    run_with_retries(lambda: screening.screen_arrivals(
+        spark, with_arrival(transactions_stream(spark, feed, files_per_trigger)), model, screened, progress, cutoff,
+        available_now=True))
+    return screening.read_screened(spark, screened)
