@@ -276,6 +276,10 @@ def test_audit_field_changes_odd_json(spark):
         (3, None, "Update", "users", 9, '[1, 2]', '{"n": {"k": [1, 2]}}', None, dt.datetime(2026, 1, 1)),
         (4, None, "INSERT", "users", 9, None, '{"n": 1}', None, dt.datetime(2026, 1, 1)),
         (5, None, "update", "users", 9, '{"a": NaN}', '{"b": 2}', None, dt.datetime(2026, 1, 1)),
+        (6, None, "update", "users", 9, r'{"a1": 1.10, "b": -1e5, "c": "7.0 \" 8.0", "d": 0.12345678901234567890123, "e": 3}',
+         r'{"a1": 1.1, "b": -100000, "c": "7.0 \" 8.00", "d": 0.12345678901234567890124, "e": 3}', None,
+         dt.datetime(2026, 1, 1)),
+        (7, None, "update", "users", 9, '{"a": 01}', '{1: 2}', None, dt.datetime(2026, 1, 1)),
     ]
     schema = read_source(spark, data_dir("sf0.001"), "audit_log").schema
     df = spark.createDataFrame(rows, schema)
@@ -283,7 +287,9 @@ def test_audit_field_changes_odd_json(spark):
     got = {(r.log_id, r.field, r.old_value, r.new_value)
            for r in changes.audit_field_changes(df).collect()}
     assert got == {(1, "a", "1", "2"), (1, "c", None, None), (2, "a", None, "1"),
-                   (3, "n", None, '{"k":[1,2]}'), (5, "b", None, "2")}
+                   (3, "n", None, '{"k":[1,2]}'), (5, "b", None, "2"),
+                   (6, "a1", "1.10", "1.1"), (6, "b", "-1e5", "-100000"), (6, "c", '7.0 " 8.0', '7.0 " 8.00'),
+                   (6, "d", "0.12345678901234567890123", "0.12345678901234567890124")}
 
 
 def test_raise_alerts_rerun_adds_nothing(spark, sf001):

@@ -110,17 +110,28 @@ def audit_diff(before: DataFrame, after: DataFrame, key: str,
 JSON_OBJECT = T.MapType(T.StringType(), T.StringType())
 
 
+# A number in JSON text, after the strings and other characters since the last one.
+NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _object_map(text: F.Column) -> F.Column:
+    # read as the only element of an array, since the parser ignores text after an object
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(JSON_OBJECT),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.when((F.size(listed) == 1) & text.rlike(r"\}\s*\z"), listed[0])
+    return F.coalesce(whole, F.create_map().cast(JSON_OBJECT))
+
+
 def parse_object(c: str) -> F.Column:
     """A JSON object column as a map of field to value text; anything else is empty.
 
     String values come without quotes, other values as their JSON text, and a
     JSON null as NULL. Invalid JSON and non-objects read as an empty map.
     """
-    # read as the only element of an array, since the parser ignores text after an object
-    listed = F.from_json(F.concat(F.lit("["), F.col(c), F.lit("]")), T.ArrayType(JSON_OBJECT),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    whole = F.when((F.size(listed) == 1) & F.col(c).rlike(r"\}\s*\z"), listed[0])
-    return F.coalesce(whole, F.create_map().cast(JSON_OBJECT))
+    found = _object_map(F.col(c))
+    # the parser rewrites numbers (1.10 as 1.1), so these are read from a copy that has them in quotes
+    exact = _object_map(F.regexp_replace(F.col(c), NEXT_NUMBER, '$1"$2"'))
+    return F.transform_values(found, lambda k, v: F.when(v.rlike(r"^[{\[]"), v).otherwise(exact[k]))
 
 
 def audit_field_changes(audit_log: DataFrame) -> DataFrame:
