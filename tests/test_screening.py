@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -61,6 +62,7 @@ def test_threshold_holds_at_most_the_share(spark, chances, share, want):
 
 
 def test_screening_ranks_flagged_transactions_first(spark, sf001):
+    spark.range(1).observe(Observation(), F.count("*")).collect()  # sessions that sync have observed queries
     got = replay.screened_transactions(spark, sf001)
     tx = versions.current_transactions(read_source(spark, sf001, "transactions"))
     judged = got.join(tx.select("transaction_id", F.col("is_flagged").alias("label")), "transaction_id")

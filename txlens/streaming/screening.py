@@ -46,8 +46,9 @@ def train_screen(spark: SparkSession, tx: DataFrame, model_dir: str, share: floa
     known = tx.select("transaction_id", "usd_amount", "country_code", "transaction_type", "currency",
                       "is_flagged").checkpoint(eager=True)
     features = known.select("transaction_id", F.col("is_flagged").alias("label"), *flagging.as_made())
-    model = flagging.fit_flag_model(features, seed, numbers=["amount"])
-    model.write().overwrite().save(f"{model_dir}/model")
+    flagging.fit_flag_model(features, seed, numbers=["amount"]).write().overwrite().save(f"{model_dir}/model")
+    # a model just fitted holds on to its session, and can't be sent to executors once that has observed a query
+    model = PipelineModel.load(f"{model_dir}/model")
     threshold = holding_threshold(probabilities(model, known), share)
     write_table(spark.createDataFrame([(threshold,)], "threshold double"), f"{model_dir}/threshold")
 
