@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txlens.operators import versions
 from txlens.session import fresh_dir, use_utc
 from txlens.sources.tables import read_source
-from txlens.streaming import jobs, maintain, screening
+from txlens.streaming import jobs, maintain, screening, velocity
 from txlens.streaming.feed import run_with_retries, transactions_stream, with_arrival
 
 
@@ -62,6 +62,12 @@ def live_alerts(spark: SparkSession, root: str, files_per_trigger: int | None =
     return jobs.read_alerts(spark, raised, velocity)
 
 
+def velocity_alerts(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts on users with many transactions in a short time, each raised once while the feed runs."""
+    raised, = _catch_up(spark, root, files_per_trigger, velocity.raise_velocity_alerts, "stream-velocity-alerts")
+    return velocity.read_velocity_alerts(spark, raised)
+
+
 def screened_transactions(spark: SparkSession, root: str, cutoff="2026-06-01 00:00:00",
                           files_per_trigger: int | None = None) -> DataFrame:
     """Learn from transactions before ``cutoff`` which ones get flagged, and screen those since on arrival."""
