@@ -165,17 +165,18 @@ class Forest:
 
 
 def score_rows(df: DataFrame, nodes: DataFrame, key: str, features: list[str],
-               sample: int = 256) -> DataFrame:
-    """(key, score) for every row of ``df``."""
+               sample: int = 256, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(key, the columns in ``keep``, score) for every row of ``df``."""
     forest = Forest(nodes.toPandas(), sample)
-    key_type = df.schema[key].dataType.simpleString()
+    carried = [key, *keep]
+    types = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in carried)
 
     def score(batches):
         for pdf in batches:
             x = pdf[features].to_numpy(dtype="float64")
-            yield pd.DataFrame({key: pdf[key], "score": forest.scores(x)})
+            yield pdf[carried].assign(score=forest.scores(x))
 
-    return df.select(key, *features).mapInPandas(score, f"{key} {key_type}, score double")
+    return df.select(*carried, *features).mapInPandas(score, f"{types}, score double")
 
 
 def flag_top_share(scored: DataFrame, share: float = 0.06, accuracy: int = 100_000) -> DataFrame:
@@ -194,10 +195,10 @@ def flag_top_share(scored: DataFrame, share: float = 0.06, accuracy: int = 100_0
     return scored.withColumn("is_outlier", F.coalesce(rule, F.lit(False)))
 
 
-def model_features(tx: DataFrame, features: list[str]) -> DataFrame:
-    """The numeric model inputs as doubles, NULL read as 0."""
-    return tx.select("transaction_id", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
-                                         for f in features])
+def model_features(tx: DataFrame, features: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The numeric model inputs as doubles, NULL read as 0, and the columns in ``keep`` as they are."""
+    return tx.select("transaction_id", *keep, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f)
+                                                for f in features])
 
 
 def isolation_forest(df: DataFrame, features: list[str], key: str = "transaction_id",
