@@ -84,7 +84,8 @@ def duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, miss: float = 1e
     do below ``miss`` at the threshold itself, and pairs closer than that are safer still.
     Equal vectors are compared once and counted with their copies. Buckets larger than
     ``block`` are compared block by block. Null labels, null, zero or non-finite vectors
-    link with nothing, nor do vectors of different lengths. ``vec_id`` should be unique.
+    link with nothing, nor do vectors of different lengths. ``vec_id`` should be unique: a
+    repeated row counts as another vector.
     """
     vectors = vectors.select("vec_id", "label", "embedding")
     usable = (F.col("label").isNotNull() & finite("embedding") & F.exists("embedding", lambda x: x != 0))
