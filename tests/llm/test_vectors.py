@@ -67,3 +67,10 @@ def test_repeated_row_counts_as_another_vector(spark):
     df = spark.createDataFrame([(1, 5, [1.0, 0.0]), (1, 5, [1.0, 0.0]), (2, 5, [0.0, 1.0])], SCHEMA)
     assert sorted(tuple(r) for r in duplicate_vectors(df).collect()) == [
         (1, 1, 1, True), (1, 1, 1, True), (2, 0, 2, True)]
+
+
+def test_rows_that_share_an_id_are_searched_once(spark):
+    df = spark.createDataFrame([(1, 5, [1.0, 0.0]), (1, 5, [1.0, 0.0]), (2, 5, [1.0, 1.0]), (2, 5, [0.5, 1.0]),
+                                (3, 5, [0.0, 1.0]), (None, 5, [9.0, 9.0])], SCHEMA)
+    assert sorted(tuple(r) for r in nearest_vectors(df, F.col("vec_id") == 1, k=2).collect()) == [
+        (1, 1, 2, 32 * 64), (1, 2, 3, 0)]

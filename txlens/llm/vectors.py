@@ -215,12 +215,15 @@ def nearest_vectors(vectors: DataFrame, asked: Column, k: int = 20, scale: int =
     Components become ``floor(scale * x)``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``; ties go to the smaller id, and a query has fewer rows if there are fewer
     others. Every query first searches one shard; its kth score there bounds the search of
-    all others. Null or non-finite vectors take no part, and only vectors of equal length
-    are compared. ``vec_id`` should be unique.
+    all others. Null or non-finite vectors and rows without an id take no part, and only vectors
+    of equal length are compared. Of rows that share an id, the one with the least vector counts.
     """
     point = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    rows = saved(vectors.filter(finite("embedding")).select(
+    rows = saved(vectors.filter(finite("embedding") & F.col("vec_id").isNotNull()).select(
         "vec_id", point.alias("point"), F.size("embedding").alias("width"), asked.alias("asked")), "points")
+    if not rows.groupBy("vec_id").count().filter("count > 1").isEmpty():
+        least = F.min(F.struct("point", "width", "asked")).alias("least")
+        rows = saved(rows.groupBy("vec_id").agg(least).select("vec_id", "least.*"), "points")
     shards = max(1, -(-rows.count() // shard_rows))
     blocks = max(1, -(-rows.filter("asked").count() // block_rows))
     number = lambda name, n: F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(n))
