@@ -25,7 +25,7 @@ class Feed:
     def receive(self, table):
         pq.write_table(table, self.folder / f"transactions-{self.files}.parquet")
         self.files += 1
-        run_with_retries(lambda: velocity.raise_velocity_alerts(
+        self.run = run_with_retries(lambda: velocity.raise_velocity_alerts(
             self.spark, transactions_stream(self.spark, str(self.folder)), self.raised, self.progress,
             available_now=True, **self.options))
 
@@ -67,3 +67,11 @@ def test_rows_behind_the_allowed_lateness_are_left_out(spark, tmp_path):
     feed.make((1, 7, 0), (2, 8, 600))
     feed.make((3, 7, 1), (4, 8, 590))
     assert feed.alerts() == [2]
+
+
+def test_users_of_a_moment_share_their_states(spark, tmp_path):
+    feed = Feed(spark, tmp_path, min_count=2)
+    feed.make(*((2 * user + k, user, k * (59 + user % 3)) for user in range(300) for k in (0, 1)))
+    assert feed.alerts() == [2 * user + 1 for user in range(300) if user % 3 < 2]
+    states = max(o["numRowsTotal"] for p in feed.run.recentProgress for o in p["stateOperators"])
+    assert 0 < states <= 2 * velocity.SPREAD

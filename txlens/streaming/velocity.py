@@ -1,9 +1,10 @@
 """Alert on users who make many transactions in a short time, as these arrive.
 
-Spark keeps the recent transactions of each user as keyed state. A stretch of the clock as long as
-the counted time has a state of its own, which also gets the transactions of the stretch before it.
-So a batch touches only the stretches its rows fall into, and a very busy user spreads over many
-tasks. A stretch is forgotten once no row for it can arrive any more.
+Spark keeps the recent transactions as keyed state. A stretch of the clock has a state of its own,
+which also gets the transactions that its first windows reach back to. So a batch touches only the
+stretches its rows fall into. Within a stretch users are spread over a few states, so that a live feed
+keeps several tasks busy. All users of a state are counted at once: what a state costs besides its rows
+doesn't grow with the number of users. A stretch is forgotten once no row for it can arrive any more.
 """
 
 from __future__ import annotations
@@ -23,31 +24,34 @@ from txlens.streaming.feed import run_stream
 from txlens.streaming.jobs import EPOCH, _epoch_folder
 
 ALERT = "transaction_id long, user_id long, created_at timestamp"
-SEEN = "ids array<long>, times array<long>, raised array<boolean>"
+SEEN = "users array<long>, times array<long>, ids array<long>, raised array<boolean>"
+WIDTHS = 6  # length of a stretch, in lengths of the counted time
+SPREAD = 8  # states per stretch
 
 
 def _rising(width: int, min_count: int):
-    """The state update of one user's stretch: yields transactions that have just reached ``min_count``."""
+    """The state update of a stretch: yields transactions that have just reached ``min_count``."""
     def update(key, frames, state):
-        user, stretch = key
+        start = int(key[0]) * WIDTHS * width
+        end = start + WIDTHS * width
         if state.hasTimedOut:
             state.remove()
             return
-        ids, times, raised = state.get if state.exists else ([], [], [])
-        known = pd.DataFrame({"transaction_id": np.array(ids, "int64"), "time": np.array(times, "int64"),
-                              "raised": np.array(raised, bool)})
-        new = pd.concat([f[["transaction_id", "time"]] for f in frames]).assign(raised=False)
+        known = np.array(state.get if state.exists else [[]] * 4, "int64")
+        new = [f[["user_id", "time", "transaction_id"]].to_numpy("int64").T for f in frames]
         # copies and later versions come after what is known, and change nothing
-        seen = (pd.concat([known, new]).drop_duplicates(["transaction_id", "time"])
-                  .sort_values("time", ignore_index=True))
-        at = seen["time"].to_numpy()
+        seen = np.hstack([known, *(np.vstack([n, np.zeros_like(n[:1])]) for n in new)])
+        seen = seen[:, np.lexsort(seen[2::-1])]
+        differs = (seen[:3, 1:] != seen[:3, :-1]).any(axis=0)
+        users, times, ids, raised = seen[:, np.append(True, differs)]
+        # users are laid out one after another, too far apart to meet in a window
+        at = times + np.append(0, np.cumsum(users[1:] != users[:-1])) * (WIDTHS + 2) * width
         count = np.searchsorted(at, at, "right") - np.searchsorted(at, at - width, "left")
-        rises = (count >= min_count) & (at // width == stretch) & ~seen["raised"].to_numpy(bool)
-        state.update((seen["transaction_id"].tolist(), at.tolist(), (seen["raised"] | rises).tolist()))
-        state.setTimeoutTimestamp(int(stretch + 1) * width)
+        rises = (count >= min_count) & (times >= start) & (raised == 0)
+        state.update((users.tolist(), times.tolist(), ids.tolist(), (rises | (raised == 1)).tolist()))
+        state.setTimeoutTimestamp(end)
         if rises.any():
-            hits = seen.loc[rises, ["transaction_id", "time"]]
-            yield hits.assign(user_id=pd.array([None if pd.isna(user) else user] * len(hits), "Int64"))
+            yield pd.DataFrame({"transaction_id": ids[rises], "time": times[rises], "user_id": users[rises]})
 
     return update
 
@@ -63,10 +67,11 @@ def velocity_alerts(stream: DataFrame, within: str = "1 hour", min_count: int =
     width = _interval_ms(within)
     rows = (normalize.normalize_rows(stream, "transactions").filter("created_at is not null")
                      .withWatermark("created_at", lateness))
-    stretch = F.floor(epoch_ms("created_at") / F.lit(width))
+    stretches = [F.floor((epoch_ms("created_at") + F.lit(reach)) / F.lit(WIDTHS * width)) for reach in (0, width)]
     placed = rows.select("user_id", "transaction_id", "created_at", epoch_ms("created_at").alias("time"),
-                         F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-    hits = placed.groupBy("user_id", "stretch").applyInPandasWithState(
+                         F.pmod(F.hash("user_id"), F.lit(SPREAD)).alias("part"),
+                         F.explode(F.array_distinct(F.array(*stretches))).alias("stretch"))
+    hits = placed.groupBy("stretch", "part").applyInPandasWithState(
         _rising(width, min_count), "transaction_id long, time long, user_id long", SEEN, "append",
         GroupStateTimeout.EventTimeTimeout)
     return hits.select("transaction_id", "user_id", F.timestamp_millis("time").alias("created_at"))
