@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -115,3 +116,11 @@ def test_daily_failures_add_up_to_the_violation_reports(spark, odd):
     found += [("transactions", *r) for r in quality.transaction_violations(source["transactions"]).select(
         "column_name", "rule").collect()]
     assert got == {key: found.count(key) for key in set(found)}
+
+
+def test_daily_figures_shuffle_no_whole_rows(spark, sf001):
+    figures = quality.daily_quality({t: read_source(spark, sf001, t) for t in quality.UNIQUE})
+    plan = figures._jdf.queryExecution().optimizedPlan().toString()
+    carried = set(re.findall(r"first\((\w+)#", plan))
+    assert "_failed" in carried
+    assert carried <= {"_failed", "user_id", "from_wallet_id"} | {f"_shared_{c}" for u in quality.UNIQUE.values() for c in u}

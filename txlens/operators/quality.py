@@ -3,16 +3,15 @@
 Violations never remove a row; the checked table passes on unchanged and the
 report is a separate table. All row-level rules are evaluated in one
 projection into an array of failed (column, rule) pairs that is exploded;
-uniqueness needs the set of values held by more than one key, found with a
-two-level aggregate (distinct value and key, then per value), and joined
-back.
+uniqueness needs the set of values held by more than one key, those whose
+least and greatest key differ, and joined back.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txlens.functions.columns import code_point_length, is_ipv4
@@ -26,9 +25,8 @@ UNIQUE = {"users": ("username", "email"), "wallets": ("wallet_address",), "trans
 
 def shared_values(df: DataFrame, value: str, key: str) -> DataFrame:
     """Values of ``value`` held by more than one distinct ``key`` (NULL ignored)."""
-    return (df.select(value, key).filter(F.col(value).isNotNull()).distinct()
-              .groupBy(value).agg(F.count(F.lit(1)).alias("_holders"))
-              .filter("_holders > 1").select(value, F.lit(True).alias(f"_shared_{value}")))
+    return (df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+              .filter("_first <> _last").select(value, F.lit(True).alias(f"_shared_{value}")))
 
 
 def _failures(df: DataFrame, checks: list[tuple[str, str, F.Column]]) -> DataFrame:
@@ -126,17 +124,26 @@ def daily_quality(tables: dict[str, DataFrame]) -> DataFrame:
     missing values (null or empty); length, unique, range and ipv4 are the rules of the
     violation reports, and orphan finds ids without a parent. All checks of a table are
     counted together, so days are the only key that its rows are grouped by.
+
+    What a row's own values decide is judged where the row is read and kept as the bits of one
+    number, so that shuffles carry that number and the ids instead of whole rows.
     """
     parts = []
     for table, unique in UNIQUE.items():
         spec = SPECS[table]
-        rows = tables[table].dropDuplicates([spec.key[0], spec.version])
-        checks = [(f.name, "missing", F.col(f.name).isNull() | (F.col(f.name).cast("string") == ""))
-                  for f in spec.schema.fields]
-        checks += [(c, "length", code_point_length(c) > n) for c, n in spec.lengths.items()] + row_rules(table)
+        own = [(f.name, "missing", F.col(f.name).isNull() | (F.col(f.name).cast("string") == ""))
+               for f in spec.schema.fields]
+        own += [(c, "length", code_point_length(c) > n) for c, n in spec.lengths.items()] + row_rules(table)
+        bits = [F.when(failed, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+                for i, (_, _, failed) in enumerate(own)]
+        parents = [column for child, _, column, _, _ in FOREIGN_KEYS if child == table]
+        rows = tables[table].select(spec.key[0], spec.version, *parents, *unique,
+                                    reduce(Column.bitwiseOR, bits).alias("_failed"))
+        checks = [(c, r, F.bit_get("_failed", F.lit(i)) == 1) for i, (c, r, _) in enumerate(own)]
         for column in unique:
-            rows = rows.join(dealt(shared_values(tables[table], column, spec.key[0])), column, "left")
+            rows = rows.join(dealt(shared_values(tables[table], column, spec.key[0])), column, "left").drop(column)
             checks.append((column, "unique", F.col(f"_shared_{column}")))
+        rows = rows.dropDuplicates([spec.key[0], spec.version])
         for child, _, column, parent, key in FOREIGN_KEYS:
             if child == table:
                 known = tables[parent].select(F.col(key).alias(column)).distinct().withColumn(f"_has_{column}", F.lit(True))
